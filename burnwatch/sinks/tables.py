@@ -131,7 +131,10 @@ class Warehouse:
         from burnwatch.operators.columns import require_key
 
         offered = require_key(df, key)
-        incoming = first_per_key(df, key, order) if order else df
+        incoming = df
+        if order:
+            helpers = [o for o in order if isinstance(o, str) and o not in key]
+            incoming = first_per_key(df, key, order).drop(*helpers)
         stored_keys = self.read(table).select(*key)
         delta = incoming.join(stored_keys, on=key, how="left_anti")
         staged = self.scratch(f"{table}-insert")
