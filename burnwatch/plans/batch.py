@@ -245,3 +245,80 @@ def scan_with_fallback(spark: SparkSession, data_dir: str,
     return _fallback(spark, [lambda: scan_csv(spark, path, schema=SILVER_SCHEMA).select("*"),
                              lambda: read_table(spark, data_dir, "conformed_employees")],
                      SILVER_SCHEMA)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+_SILVER_SELECT = ", ".join(f"{e} AS {s}" for e, s in zip(SURVEY_COLUMNS, SILVER_COLUMNS))
+
+# First line per new employee, in arrival order.
+INSERT_IF_ABSENT_SQL = f"""
+SELECT * EXCLUDE (rn, modified_at, source_file, line_no) FROM (
+  SELECT {_SILVER_SELECT}, u.modified_at, s.source_file, s.line_no,
+         row_number() OVER (PARTITION BY s.EmployeeID
+                            ORDER BY u.modified_at NULLS FIRST, s.source_file, s.line_no) AS rn
+  FROM survey_responses s LEFT JOIN upload_objects u ON u.object_key = s.source_file
+  WHERE s.EmployeeID NOT IN (SELECT id_funcionario FROM conformed_employees)) WHERE rn = 1
+"""
+
+SILVER_CONFORM_SQL = f"""
+SELECT * FROM conformed_employees UNION ALL ({INSERT_IF_ABSENT_SQL})
+"""
+
+_GOLD_SELECT = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" if c == "risco_burnout" else c
+                         for c in GOLD_COLUMNS)
+
+GOLD_PUBLISH_SQL = f"""
+SELECT {_GOLD_SELECT} FROM conformed_employees
+"""
+
+SURVEY_BATCH_REFRESH_SQL = f"""
+SELECT {_GOLD_SELECT} FROM (
+  SELECT * FROM conformed_employees UNION ALL (
+  SELECT * EXCLUDE (rn, modified_at, source_file, line_no) FROM (
+    SELECT {_SILVER_SELECT}, u.modified_at, s.source_file, s.line_no,
+           row_number() OVER (PARTITION BY s.EmployeeID
+                              ORDER BY u.modified_at NULLS FIRST, s.source_file, s.line_no) AS rn
+    FROM survey_responses s JOIN upload_objects u ON u.object_key = s.source_file
+    WHERE s.EmployeeID NOT IN (SELECT id_funcionario FROM conformed_employees)
+      AND u.object_key LIKE '{SURVEY_PREFIX}%' AND lower(u.object_key) LIKE '%.csv') WHERE rn = 1))
+"""
+
+RUN_SUMMARY_SQL = """
+WITH n AS (SELECT count(*) AS lines FROM survey_responses),
+new AS (SELECT count(DISTINCT EmployeeID) AS k FROM survey_responses
+        WHERE EmployeeID IS NOT NULL AND EmployeeID NOT IN (SELECT id_funcionario FROM conformed_employees)),
+silver AS (SELECT (SELECT count(*) FROM conformed_employees) + (SELECT k FROM new) AS rows)
+SELECT 'bronze' AS stage, lines AS rows_offered, lines AS rows_inserted FROM n
+UNION ALL SELECT 'silver', (SELECT lines FROM n), (SELECT k FROM new)
+UNION ALL SELECT 'gold', rows, rows FROM silver
+"""
+
+TRAINING_EXTRACT_SQL = "SELECT * FROM conformed_employees"
+SCAN_WITH_FALLBACK_SQL = "SELECT * FROM conformed_employees"
+EXPORT_CSV_SQL = "SELECT * FROM prediction_log"
+APPEND_BY_NAME_SQL = "SELECT * REPLACE (NULL::VARCHAR AS SalaryRange, NULL::BIGINT AS line_no) FROM survey_responses"
+
+LATEST_SURVEY_FILE_SQL = f"""
+SELECT object_key, modified_at FROM upload_objects
+WHERE starts_with(object_key, '{SURVEY_PREFIX}') AND lower(object_key) LIKE '%.csv'
+ORDER BY modified_at DESC, object_key LIMIT 1
+"""
+
+LATEST_PREDICTIONS_FILE_SQL = """
+SELECT object_key FROM upload_objects
+WHERE regexp_extract(object_key, '([^/]*)$', 1) LIKE 'predictions\\_%.csv' ESCAPE '\\'
+ORDER BY regexp_extract(object_key, '([^/]*)$', 1) DESC, object_key DESC LIMIT 1
+"""
+
+BRONZE_INGEST_SQL = f"""
+WITH k AS ({LATEST_SURVEY_FILE_SQL})
+SELECT s.* FROM survey_responses s JOIN k ON s.source_file = k.object_key, range(2)
+"""
+
+SCAN_SURVEY_CSV_SQL = f"""
+WITH k AS (SELECT min(object_key) AS key FROM upload_objects
+           WHERE starts_with(object_key, '{SURVEY_PREFIX}') AND lower(object_key) LIKE '%.csv'
+             AND object_key IN (SELECT source_file FROM survey_responses))
+SELECT * EXCLUDE (source_file) FROM survey_responses WHERE source_file = (SELECT key FROM k)
+"""

@@ -131,3 +131,107 @@ def skipped_existing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = common.employees(spark, data_dir).select(F.col("id_funcionario").alias("EmployeeID"))
     return (per_id.join(keys, "EmployeeID", "left_semi")
             .select(F.col("EmployeeID").alias("id_funcionario"), "incoming_lines"))
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+# Trimmed, lower-cased support answer.
+_FLAG_TEXT = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+
+
+def _flag_sql(c: str) -> str:
+    t = _FLAG_TEXT.format(c=c)
+    return (f"CASE WHEN {c} IS NULL THEN 0 WHEN {t} IN ('sim','yes','1') THEN 1 "
+            f"WHEN {t} IN ('não','nao','no','0') THEN 0 END")
+
+
+NORMALIZE_FLAG_SQL = f"""
+SELECT HasMentalHealthSupport AS raw_value, ({_flag_sql('HasMentalHealthSupport')})::INTEGER AS flag,
+       ({_flag_sql('HasMentalHealthSupport')}) IS NOT NULL AS valid, count(*) AS lines
+FROM survey_responses GROUP BY 1
+"""
+
+SLEEP_BAND_SQL = """
+SELECT id_funcionario, horas_sono,
+       CASE WHEN horas_sono IS NULL OR isnan(horas_sono) THEN NULL WHEN horas_sono <= 6 THEN '<6'
+            WHEN horas_sono <= 8 THEN '6-8' ELSE '>8' END AS band
+FROM conformed_employees
+"""
+
+IMPUTE_MEDIAN_SQL = """
+WITH med AS (SELECT quantile_cont(horas_sono, 0.5) AS m FROM conformed_employees
+             WHERE horas_sono IS NOT NULL AND NOT isnan(horas_sono))
+SELECT id_funcionario,
+       coalesce(CASE WHEN isnan(horas_sono) THEN NULL ELSE horas_sono END, (SELECT m FROM med)) AS horas_sono,
+       (horas_sono IS NULL OR isnan(horas_sono)) AND (SELECT m FROM med) IS NOT NULL AS imputed
+FROM conformed_employees
+"""
+
+DROP_INCOMPLETE_ROWS_SQL = """
+SELECT id_funcionario, horas_trabalhadas_semana, horas_sono, genero, tempo_deslocamento,
+       possui_apoio_saude_mental, risco_burnout
+FROM conformed_employees
+WHERE horas_trabalhadas_semana IS NOT NULL AND horas_sono IS NOT NULL AND NOT isnan(horas_sono)
+  AND genero IS NOT NULL AND tempo_deslocamento IS NOT NULL AND NOT isnan(tempo_deslocamento)
+  AND possui_apoio_saude_mental IS NOT NULL AND risco_burnout IS NOT NULL
+"""
+
+ALIAS_MODEL_NAMES_SQL = """
+SELECT id_funcionario, horas_trabalhadas_semana AS WorkHoursPerWeek, horas_sono AS SleepHours,
+       genero AS Gender, tempo_deslocamento AS CommuteTime,
+       possui_apoio_saude_mental AS HasMentalHealthSupport, risco_burnout AS Burnout
+FROM conformed_employees
+"""
+
+RENAME_PRESENT_COLUMNS_SQL = """
+SELECT EmployeeID AS id_funcionario, Age AS idade, Gender AS genero, Country AS pais, JobRole AS cargo,
+       Department AS departamento, YearsAtCompany AS anos_na_empresa,
+       WorkHoursPerWeek AS horas_trabalhadas_semana, RemoteWork AS trabalho_remoto,
+       BurnoutLevel AS nivel_estresse_burnout, JobSatisfaction AS satisfacao_trabalho,
+       StressLevel AS nivel_estresse, ProductivityScore AS pontuacao_produtividade,
+       SleepHours AS horas_sono, PhysicalActivityHrs AS horas_atividade_fisica,
+       CommuteTime AS tempo_deslocamento, HasMentalHealthSupport AS possui_apoio_saude_mental,
+       ManagerSupportScore AS pontuacao_suporte_gestor, HasTherapyAccess AS possui_acesso_terapia,
+       MentalHealthDaysOff AS dias_afastamento_saude_mental, SalaryRange AS faixa_salarial,
+       WorkLifeBalanceScore AS pontuacao_equilibrio_vida_trabalho, TeamSize AS tamanho_equipe,
+       CareerGrowthScore AS pontuacao_crescimento_carreira, BurnoutRisk AS risco_burnout,
+       source_file, line_no
+FROM survey_responses
+"""
+
+SELECT_PRESENT_COLUMNS_SQL = """
+SELECT id_funcionario, prediction, probability, raw_features, predicted_at FROM prediction_log
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM conformed_employees ORDER BY id_funcionario LIMIT 5
+"""
+
+SKIPPED_EXISTING_KEYS_SQL = """
+SELECT s.EmployeeID AS id_funcionario, count(*) AS incoming_lines
+FROM survey_responses s WHERE s.EmployeeID IN (SELECT id_funcionario FROM conformed_employees)
+GROUP BY 1
+"""
+
+DEDUPE_FIRST_WINS_SQL = """
+SELECT * EXCLUDE (modified_at, rn) FROM (
+  SELECT s.*, u.modified_at,
+         row_number() OVER (PARTITION BY s.EmployeeID
+                            ORDER BY u.modified_at NULLS FIRST, s.source_file, s.line_no) AS rn
+  FROM survey_responses s LEFT JOIN upload_objects u ON u.object_key = s.source_file) WHERE rn = 1
+"""
+
+REQUIRE_EMPLOYEE_KEY_SQL = """
+SELECT count(*) AS lines, count(*) FILTER (WHERE EmployeeID IS NULL) AS null_keys,
+       count(*) FILTER (WHERE EmployeeID IS NULL) = 0 AS accepted
+FROM survey_responses
+"""
+
+GUARD_TRAINING_INPUT_SQL = f"""
+WITH c AS (SELECT count(*) AS rows,
+  count(*) FILTER (WHERE horas_trabalhadas_semana IS NOT NULL AND genero IS NOT NULL
+    AND tempo_deslocamento IS NOT NULL AND NOT isnan(tempo_deslocamento) AND risco_burnout IS NOT NULL
+    AND ({_flag_sql('possui_apoio_saude_mental')}) IS NOT NULL) AS complete_rows
+  FROM conformed_employees)
+SELECT rows, true AS has_label, complete_rows, complete_rows >= 10 AS proceed FROM c
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from burnwatch.functions.bands import nan_to_null
@@ -206,3 +208,139 @@ def repair_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
     converted = p.where(~is_json).select("id_pred", F.lit(False).alias("was_json"),
                                          convert(F.col("raw_features")).alias("features_json"))
     return kept.unionByName(converted)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+# Sleep-band counts of prepared employees.
+SLEEP_BAND_BURNOUT_COUNTS_SQL = """
+WITH med AS (SELECT quantile_cont(horas_sono, 0.5) AS m FROM conformed_employees
+             WHERE horas_sono IS NOT NULL AND NOT isnan(horas_sono)),
+prep AS (
+  SELECT coalesce(CASE WHEN isnan(horas_sono) THEN NULL ELSE horas_sono END, (SELECT m FROM med)) AS s,
+         risco_burnout
+  FROM conformed_employees
+  WHERE horas_trabalhadas_semana IS NOT NULL AND genero IS NOT NULL
+    AND tempo_deslocamento IS NOT NULL AND NOT isnan(tempo_deslocamento)
+    AND risco_burnout IS NOT NULL
+    AND (possui_apoio_saude_mental IS NULL OR
+         lower(regexp_replace(possui_apoio_saude_mental, '^\\s+|\\s+$', '', 'g'))
+           IN ('sim','yes','1','não','nao','no','0')))
+SELECT CASE WHEN s <= 6 THEN '<6' WHEN s <= 8 THEN '6-8' ELSE '>8' END AS band,
+       count(*) AS employees, count(*) FILTER (WHERE risco_burnout = 1) AS cases
+FROM prep WHERE s IS NOT NULL GROUP BY 1
+"""
+
+# Burnout rate per department and remote-work mode.
+BURNOUT_RATE_BY_SEGMENT_SQL = """
+SELECT departamento, trabalho_remoto, count(*) AS employees, count(risco_burnout) AS labelled,
+       count(*) FILTER (WHERE risco_burnout = 1) AS cases,
+       CASE WHEN count(risco_burnout) > 0
+            THEN 100.0 * count(*) FILTER (WHERE risco_burnout = 1) / count(risco_burnout) END AS rate
+FROM conformed_employees GROUP BY 1, 2
+"""
+
+# Latest prediction per employee.
+LATEST_PREDICTION_PER_EMPLOYEE_SQL = """
+SELECT id_funcionario, id_pred, predicted_at, probability, prediction, n_predictions FROM (
+  SELECT *, count(*) OVER (PARTITION BY id_funcionario) AS n_predictions,
+         row_number() OVER (PARTITION BY id_funcionario ORDER BY predicted_at DESC, id_pred DESC) AS rn
+  FROM prediction_log WHERE id_funcionario IS NOT NULL) WHERE rn = 1
+"""
+
+# Stored employees with their latest prediction.
+EMPLOYEE_RISK_VIEW_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_funcionario
+                                              ORDER BY predicted_at DESC, id_pred DESC) AS rn
+                 FROM prediction_log WHERE id_funcionario IS NOT NULL) WHERE rn = 1)
+SELECT e.id_funcionario, e.departamento, e.pais, e.trabalho_remoto,
+       CAST(e.risco_burnout AS DOUBLE) AS risco_burnout, l.predicted_at, l.probability, l.prediction
+FROM conformed_employees e LEFT JOIN latest l USING (id_funcionario)
+"""
+
+# Daily prediction volume and level.
+PREDICTION_DAILY_TREND_SQL = """
+SELECT CAST(predicted_at AS DATE) AS day, count(*) AS predictions,
+       count(*) FILTER (WHERE probability IS NULL) AS failed,
+       count(DISTINCT id_funcionario) AS employees, avg(probability) AS mean_probability,
+       CASE WHEN count(prediction) > 0
+            THEN count(*) FILTER (WHERE prediction = 1) / count(prediction) END AS at_risk_share
+FROM prediction_log GROUP BY 1
+"""
+
+# Pairwise ROC area per month.
+MONTHLY_LOGGED_AUC_SQL = """
+WITH ev AS (
+  SELECT date_trunc('month', p.predicted_at)::DATE AS month, p.probability AS score,
+         e.risco_burnout AS label
+  FROM prediction_log p JOIN conformed_employees e USING (id_funcionario)
+  WHERE p.probability IS NOT NULL AND e.risco_burnout IS NOT NULL),
+c AS (SELECT month, score, count(*) FILTER (WHERE label = 1) AS pos,
+             count(*) FILTER (WHERE label <> 1) AS neg FROM ev GROUP BY 1, 2),
+r AS (SELECT *, sum(neg) OVER (PARTITION BY month ORDER BY score
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below FROM c)
+SELECT month, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (coalesce(below, 0) + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+FROM r GROUP BY month
+"""
+
+# Employees whose newest survey line differs from silver.
+STALE_SILVER_ROWS_SQL = """
+WITH s AS (SELECT r.*, u.modified_at FROM survey_responses r
+           LEFT JOIN upload_objects u ON u.object_key = r.source_file),
+n AS (SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY EmployeeID) AS lines,
+        row_number() OVER (PARTITION BY EmployeeID
+                           ORDER BY modified_at DESC NULLS LAST, source_file DESC, line_no DESC) AS rn
+      FROM s WHERE EmployeeID IS NOT NULL) WHERE rn = 1)
+SELECT e.id_funcionario, n.lines, CAST(
+    (n.Age IS DISTINCT FROM e.idade)::INT + (n.Gender IS DISTINCT FROM e.genero)::INT
+  + (n.Country IS DISTINCT FROM e.pais)::INT + (n.JobRole IS DISTINCT FROM e.cargo)::INT
+  + (n.Department IS DISTINCT FROM e.departamento)::INT
+  + (n.YearsAtCompany IS DISTINCT FROM e.anos_na_empresa)::INT
+  + (n.WorkHoursPerWeek IS DISTINCT FROM e.horas_trabalhadas_semana)::INT
+  + (n.RemoteWork IS DISTINCT FROM e.trabalho_remoto)::INT
+  + (nullif_nan(n.BurnoutLevel) IS DISTINCT FROM nullif_nan(e.nivel_estresse_burnout))::INT
+  + (nullif_nan(n.JobSatisfaction) IS DISTINCT FROM nullif_nan(e.satisfacao_trabalho))::INT
+  + (nullif_nan(n.StressLevel) IS DISTINCT FROM nullif_nan(e.nivel_estresse))::INT
+  + (nullif_nan(n.ProductivityScore) IS DISTINCT FROM nullif_nan(e.pontuacao_produtividade))::INT
+  + (nullif_nan(n.SleepHours) IS DISTINCT FROM nullif_nan(e.horas_sono))::INT
+  + (nullif_nan(n.PhysicalActivityHrs) IS DISTINCT FROM nullif_nan(e.horas_atividade_fisica))::INT
+  + (nullif_nan(n.CommuteTime) IS DISTINCT FROM nullif_nan(e.tempo_deslocamento))::INT
+  + (n.HasMentalHealthSupport IS DISTINCT FROM e.possui_apoio_saude_mental)::INT
+  + (nullif_nan(n.ManagerSupportScore) IS DISTINCT FROM nullif_nan(e.pontuacao_suporte_gestor))::INT
+  + (n.HasTherapyAccess IS DISTINCT FROM e.possui_acesso_terapia)::INT
+  + (n.MentalHealthDaysOff IS DISTINCT FROM e.dias_afastamento_saude_mental)::INT
+  + (n.SalaryRange IS DISTINCT FROM e.faixa_salarial)::INT
+  + (nullif_nan(n.WorkLifeBalanceScore) IS DISTINCT FROM nullif_nan(e.pontuacao_equilibrio_vida_trabalho))::INT
+  + (n.TeamSize IS DISTINCT FROM e.tamanho_equipe)::INT
+  + (nullif_nan(n.CareerGrowthScore) IS DISTINCT FROM nullif_nan(e.pontuacao_crescimento_carreira))::INT
+  + (n.BurnoutRisk IS DISTINCT FROM e.risco_burnout)::INT AS INTEGER) AS differing
+FROM n JOIN conformed_employees e ON e.id_funcionario = n.EmployeeID
+WHERE differing > 0
+"""
+
+STALE_SILVER_ROWS_SQL = re.sub(r"nullif_nan\(([^()]+)\)",
+                               r"(CASE WHEN isnan(\1) THEN NULL ELSE \1 END)", STALE_SILVER_ROWS_SQL)
+
+# Re-uploaded exports, compared line by line with every earlier export.
+REUPLOAD_DUPLICATES_SQL = """
+WITH ex AS (SELECT source_file, count(*) AS lines FROM survey_responses GROUP BY 1),
+ord AS (SELECT ex.*, u.modified_at FROM ex LEFT JOIN upload_objects u ON u.object_key = ex.source_file),
+pairs AS (SELECT a.source_file AS later, b.source_file AS earlier, a.lines, b.modified_at AS b_t
+          FROM ord a JOIN ord b ON a.lines = b.lines AND a.source_file <> b.source_file
+           AND (b.modified_at < a.modified_at OR (b.modified_at = a.modified_at AND b.source_file < a.source_file))),
+lines AS (SELECT source_file, line_no, md5(to_json(list_value(
+            EmployeeID::VARCHAR, Age::VARCHAR, Gender, Country, JobRole, Department, YearsAtCompany::VARCHAR,
+            WorkHoursPerWeek::VARCHAR, RemoteWork, BurnoutLevel::VARCHAR, JobSatisfaction::VARCHAR,
+            StressLevel::VARCHAR, ProductivityScore::VARCHAR, SleepHours::VARCHAR, PhysicalActivityHrs::VARCHAR,
+            CommuteTime::VARCHAR, HasMentalHealthSupport, ManagerSupportScore::VARCHAR, HasTherapyAccess,
+            MentalHealthDaysOff::VARCHAR, SalaryRange, WorkLifeBalanceScore::VARCHAR, TeamSize::VARCHAR,
+            CareerGrowthScore::VARCHAR, BurnoutRisk::VARCHAR))) AS h FROM survey_responses),
+agg AS (SELECT source_file, list(line_no::VARCHAR || ':' || h ORDER BY line_no, h) AS sig FROM lines GROUP BY 1),
+eq AS (SELECT p.later, p.earlier, p.lines, p.b_t FROM pairs p
+       JOIN agg a ON a.source_file = p.later JOIN agg b ON b.source_file = p.earlier WHERE a.sig = b.sig)
+SELECT later AS object_key, arg_min(earlier, (b_t, earlier)) AS duplicate_of, any_value(lines) AS lines
+FROM eq GROUP BY later
+"""

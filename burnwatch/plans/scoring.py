@@ -235,3 +235,88 @@ def save_predictions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+_SUPPORT_FLAG_SQL = """CASE WHEN possui_apoio_saude_mental IS NULL THEN '0'
+  WHEN lower(regexp_replace(possui_apoio_saude_mental, '^\\s+|\\s+$', '', 'g')) IN ('sim','yes','1') THEN '1'
+  WHEN lower(regexp_replace(possui_apoio_saude_mental, '^\\s+|\\s+$', '', 'g')) IN ('não','nao','no','0') THEN '0'
+  END"""
+
+# Every employee scored by every registered model row (the registry is a handful of rows).
+_EMPLOYEE_SCORES_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (model_name, version) * FROM model_registry),
+w AS (SELECT model_name, version, unnest(weights, recursive := true) FROM m),
+f AS (SELECT e.id_funcionario, e.risco_burnout, e.horas_trabalhadas_semana AS h, e.genero,
+             CASE WHEN isnan(e.tempo_deslocamento) THEN NULL ELSE e.tempo_deslocamento END AS c,
+             {_SUPPORT_FLAG_SQL} AS flag,
+             m.model_name, m.version, m.intercept, m.hours_mean,
+             CASE WHEN m.hours_sd = 0 THEN 1 ELSE m.hours_sd END AS sd,
+             coalesce(CASE WHEN isnan(e.horas_sono) THEN NULL ELSE e.horas_sono END, m.sleep_median) AS s
+      FROM conformed_employees e CROSS JOIN m),
+b AS (SELECT *, CASE WHEN s <= 6 THEN '<6' WHEN s <= 8 THEN '6-8' WHEN s > 8 THEN '>8' END AS band FROM f),
+z AS (SELECT b.*, intercept
+  + coalesce((SELECT sum(weight) FROM w WHERE w.model_name = b.model_name AND w.version = b.version
+              AND feature = 'WorkHoursPerWeek' AND level IS NULL), 0) * (h - hours_mean) / sd
+  + coalesce((SELECT sum(weight) FROM w WHERE w.model_name = b.model_name AND w.version = b.version
+              AND feature = 'SleepHours' AND level = band), 0)
+  + coalesce((SELECT sum(weight) FROM w WHERE w.model_name = b.model_name AND w.version = b.version
+              AND feature = 'Gender' AND level = genero), 0)
+  + coalesce((SELECT sum(weight) FROM w WHERE w.model_name = b.model_name AND w.version = b.version
+              AND feature = 'CommuteTime' AND TRY_CAST(level AS DOUBLE) = c), 0)
+  + coalesce((SELECT sum(weight) FROM w WHERE w.model_name = b.model_name AND w.version = b.version
+              AND feature = 'HasMentalHealthSupport' AND level = flag), 0) AS z FROM b)
+SELECT id_funcionario, risco_burnout, model_name, version,
+       CASE WHEN h IS NOT NULL AND flag IS NOT NULL THEN 1 / (1 + exp(-z)) END AS probability
+FROM z
+"""
+
+SCORE_ROWS_SQL = f"""
+SELECT id_funcionario, model_name, version, probability,
+       CAST(probability >= 0.5 AS INTEGER) AS prediction
+FROM ({_EMPLOYEE_SCORES_SQL})
+"""
+
+_LATEST = ("(SELECT max(version) FROM model_registry WHERE model_name = 'burnout_model')")
+
+SCORE_WITH_LATEST_MODEL_SQL = f"""
+SELECT id_funcionario, version, probability, CAST(probability >= 0.5 AS INTEGER) AS prediction
+FROM ({_EMPLOYEE_SCORES_SQL}) WHERE model_name = 'burnout_model' AND version = {_LATEST}
+"""
+
+MODEL_VERSION_AUC_SQL = f"""
+WITH s AS (SELECT * FROM ({_EMPLOYEE_SCORES_SQL})
+           WHERE probability IS NOT NULL AND risco_burnout IS NOT NULL),
+c AS (SELECT model_name, version, probability AS score, count(*) FILTER (WHERE risco_burnout = 1) AS pos,
+             count(*) FILTER (WHERE risco_burnout <> 1) AS neg FROM s GROUP BY 1, 2, 3),
+r AS (SELECT *, sum(neg) OVER (PARTITION BY model_name, version ORDER BY score
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below FROM c)
+SELECT model_name, version, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (coalesce(below, 0) + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+FROM r GROUP BY 1, 2
+"""
+
+SURVEY_RISK_DECILES_SQL = f"""
+WITH s AS (SELECT probability AS score, risco_burnout AS label FROM ({_EMPLOYEE_SCORES_SQL})
+           WHERE model_name = 'burnout_model' AND version = {_LATEST}
+             AND probability IS NOT NULL AND risco_burnout IS NOT NULL),
+q AS (SELECT list_distinct(quantile_cont(score, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0])) AS e FROM s),
+d AS (SELECT score, label, CASE WHEN len(e) >= 2
+        THEN 10 - greatest(len(list_filter(e, lambda x: x < score)) - 1, 0) END::INTEGER AS decile FROM s, q)
+SELECT decile AS Decil, count(*) AS Pessoas, CAST(sum(label) AS BIGINT) AS Casos, min(score) AS Min_Score,
+       max(score) AS Max_Score, 100.0 * sum(label) / count(*) AS Taxa_Burnout
+FROM d WHERE decile IS NOT NULL GROUP BY 1
+"""
+
+DEDUPE_REDELIVERED_MESSAGES_SQL = """
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY redelivery_count) AS rn
+                            FROM topic_messages) WHERE rn = 1
+"""
+
+STAMP_BATCH_TIME_SQL = """
+SELECT message_id, redelivery_count, TIMESTAMP '2026-12-01 00:00:00' AS predicted_at,
+       'predictions_' || epoch(TIMESTAMP '2026-12-01 00:00:00')::BIGINT || '.csv' AS output_name
+FROM topic_messages
+"""

@@ -200,3 +200,32 @@ def notebook_decile_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, "notebook")
     run = train_run(spark, data_dir, wh)
     return run["deciles"].orderBy("Decil")
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+PREPARE_FEATURES_SQL = """
+WITH med AS (SELECT quantile_cont(horas_sono, 0.5) AS m FROM conformed_employees
+             WHERE horas_sono IS NOT NULL AND NOT isnan(horas_sono)),
+f AS (SELECT id_funcionario, horas_trabalhadas_semana AS WorkHoursPerWeek,
+        coalesce(CASE WHEN isnan(horas_sono) THEN NULL ELSE horas_sono END, (SELECT m FROM med)) AS s,
+        genero AS Gender, tempo_deslocamento AS CommuteTime,
+        CASE WHEN possui_apoio_saude_mental IS NULL THEN 0
+             WHEN lower(regexp_replace(possui_apoio_saude_mental, '^\\s+|\\s+$', '', 'g')) IN ('sim','yes','1') THEN 1
+             WHEN lower(regexp_replace(possui_apoio_saude_mental, '^\\s+|\\s+$', '', 'g')) IN ('não','nao','no','0') THEN 0
+        END AS HasMentalHealthSupport, CAST(risco_burnout AS INTEGER) AS Burnout
+      FROM conformed_employees)
+SELECT id_funcionario, WorkHoursPerWeek,
+       CASE WHEN s <= 6 THEN '<6' WHEN s <= 8 THEN '6-8' ELSE '>8' END AS SleepHours,
+       Gender, CommuteTime, HasMentalHealthSupport::INTEGER AS HasMentalHealthSupport, Burnout
+FROM f WHERE WorkHoursPerWeek IS NOT NULL AND s IS NOT NULL AND Gender IS NOT NULL
+  AND CommuteTime IS NOT NULL AND NOT isnan(CommuteTime) AND HasMentalHealthSupport IS NOT NULL
+  AND Burnout IS NOT NULL
+"""
+
+STANDARD_SCALE_SQL = f"""
+WITH p AS ({PREPARE_FEATURES_SQL}),
+st AS (SELECT avg(WorkHoursPerWeek) AS m, stddev_pop(WorkHoursPerWeek) AS sd FROM p)
+SELECT id_funcionario, WorkHoursPerWeek AS hours,
+       (WorkHoursPerWeek - m) / CASE WHEN sd = 0 THEN 1 ELSE sd END AS scaled FROM p, st
+"""

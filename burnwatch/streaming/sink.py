@@ -3,7 +3,8 @@
 Rows are stored in a Parquet folder partitioned by ``batch``. Writing a batch overwrites
 only that batch's partition (dynamic partition overwrite), so a batch that is written again
 after a failure replaces its first attempt. New ids continue above the largest id of the
-batches before it, so a replay gets the same ids.
+batches before it, so a replay gets the same ids. The largest id of every batch is also
+kept in a one-row-per-batch side folder, so finding the next id never rescans the table.
 """
 
 from __future__ import annotations
@@ -36,10 +37,19 @@ class PredictionTable:
         table._write(base.select(*PREDICTION_COLUMNS), BASE_BATCH)
         return table
 
+    @property
+    def _ids_path(self) -> str:
+        return self.path.rstrip("/") + "_max_ids"
+
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         (rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.path))
+        top = (self.spark.read.parquet(self.path).where(F.col("batch") == batch_id)
+               .agg(F.max("id_pred").alias("max_id")))
+        (top.withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(self._ids_path))
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*PREDICTION_COLUMNS)
@@ -48,8 +58,8 @@ class PredictionTable:
         return self.spark.read.parquet(self.path)
 
     def max_id_before(self, batch_id: int) -> int:
-        r = (self.spark.read.parquet(self.path).where(F.col("batch") < batch_id)
-             .agg(F.max("id_pred")).first()[0])
+        r = (self.spark.read.parquet(self._ids_path).where(F.col("batch") < batch_id)
+             .agg(F.max("max_id")).first()[0])
         return int(r or 0)
 
     def write_batch(self, scored: DataFrame, batch_id: int, at: dt.datetime | None = None) -> None:
