@@ -3,6 +3,7 @@
 import pytest
 
 from burnwatch.plans import batch, conform, evaluation, reports, scoring, training
+from burnwatch.operators.columns import NullKeyError
 from tests.compare import assert_same, duck
 
 PAIRS = {
@@ -63,10 +64,19 @@ PAIRS = {
 
 ORDERED = {"decile_report"}
 
+# Keyed silver loads reject the whole load when a survey line has no employee id.
+KEYED_LOADS = {"insert_if_absent", "silver_conform", "survey_batch_refresh", "run_summary"}
+
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     job, sql = PAIRS[name]
-    assert_same(job(spark, data_dir), duck(data_dir), sql, ordered=name in ORDERED)
+    con = duck(data_dir)
+    null_keys = con.sql("SELECT count(*) FROM survey_responses WHERE EmployeeID IS NULL").fetchall()[0][0]
+    if name in KEYED_LOADS and null_keys:
+        with pytest.raises(NullKeyError):
+            job(spark, data_dir).collect()
+        return
+    assert_same(job(spark, data_dir), con, sql, ordered=name in ORDERED)
