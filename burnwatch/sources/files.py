@@ -7,15 +7,15 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 # Options that make a CSV round trip exact: RFC 4180 quote doubling, no trimming of
-# surrounding blanks, empty text distinct from NULL, microsecond timestamps.
+# surrounding blanks, microsecond timestamps, and NULL written as \N so that it stays
+# distinct from empty text (written as "").
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
