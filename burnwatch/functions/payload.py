@@ -78,14 +78,25 @@ def as_integral(x: Column) -> Column:
                       F.when(d == F.floor(d), d.try_cast("bigint")))
 
 
-def decoded_columns(payload: Column) -> dict[str, Column]:
+PARSED = "_payload_json"
+
+
+def with_parsed(messages, payload: str = "payload"):
+    """Adds the parsed payload as a VARIANT column, so that it is parsed once per row and
+    every feature below reads the same parsed value."""
+    return messages.withColumn(PARSED, payload_json(F.col(payload)))
+
+
+def decoded_columns(payload: Column, v: Column | None = None) -> dict[str, Column]:
     """Typed model features of a payload, as named columns.
 
     ``valid`` is true for UTF-8 JSON objects. Numbers and numeric text give ``hours``,
     ``sleep_hours`` and ``commute_minutes``; other text gives ``sleep_text`` and
     ``commute_text``. ``support`` is 1/0, 0 when missing, NULL when unrecognised.
+    Pass ``v``, the parsed payload from :func:`with_parsed`, to avoid parsing again.
     """
-    v = payload_json(payload)
+    if v is None:
+        v = payload_json(payload)
     valid = is_object(v)
     hours = field(v, "WorkHoursPerWeek", "horas_trabalhadas_semana")
     sleep = field(v, "SleepHours", "horas_sono")
@@ -111,9 +122,10 @@ def decoded_columns(payload: Column) -> dict[str, Column]:
     }
 
 
-def snapshot_json(payload: Column) -> Column:
+def snapshot_json(payload: Column, v: Column | None = None) -> Column:
     """JSON object text of the normalised model fields, values as sent, NULLs written out."""
-    v = payload_json(payload)
+    if v is None:
+        v = payload_json(payload)
     support = normalize_flag(as_text(field(v, "HasMentalHealthSupport",
                                            "possui_apoio_saude_mental")), missing_as=0)
     st = F.struct(
