@@ -7,9 +7,13 @@ from pyspark.sql import Column, functions as F
 from burnwatch.specs import FLAG_FALSE, FLAG_TRUE
 
 
+# White space removed around answers: ASCII blanks and controls plus common Unicode spaces.
+BLANKS = " \t\n\r\f\v\u00a0\u2000\u2001\u2002\u2003\u2009\u200a\u202f\u205f\u3000"
+
+
 def strip_blanks(c: Column) -> Column:
     """Remove leading and trailing white space (not only the space character)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(BLANKS))
 
 
 def flag_text(c: Column) -> Column:

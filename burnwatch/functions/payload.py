@@ -46,7 +46,12 @@ def variant_kind(v: Column) -> Column:
             .otherwise("scalar"))
 
 
-def is_object(v: Column) -> Column:
+def is_object(v: Column, text: Column | None = None) -> Column:
+    """True when the parsed value is a JSON object. Given the payload ``text`` it is a
+    cheap test of the first non-blank character of text that parsed."""
+    if text is not None:
+        return F.coalesce(v.isNotNull() & F.btrim(text, F.lit(" \t\n\r")).startswith("{"),
+                          F.lit(False))
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
@@ -66,8 +71,9 @@ def as_text(x: Column) -> Column:
 
 
 def as_number(x: Column) -> Column:
-    """A JSON number, or text holding a number after trimming; NULL otherwise."""
-    return strip_blanks(as_text(x)).try_cast("double")
+    """A JSON number, or text holding a number after trimming; NULL otherwise (the cast
+    itself ignores surrounding white space)."""
+    return as_text(x).try_cast("double")
 
 
 def as_integral(x: Column) -> Column:
@@ -79,30 +85,40 @@ def as_integral(x: Column) -> Column:
 
 
 PARSED = "_payload_json"
+VALID = "_payload_valid"
+_FIELDS = {  # picked value (model name first) -> source keys
+    "_hours_v": ("WorkHoursPerWeek", "horas_trabalhadas_semana"),
+    "_sleep_v": ("SleepHours", "horas_sono"),
+    "_gender_v": ("Gender", "genero"),
+    "_commute_v": ("CommuteTime", "tempo_deslocamento"),
+    "_support_v": ("HasMentalHealthSupport", "possui_apoio_saude_mental"),
+    "_id_v": ("id_funcionario",),
+}
 
 
 def with_parsed(messages, payload: str = "payload"):
-    """Adds the parsed payload as a VARIANT column, so that it is parsed once per row and
-    every feature below reads the same parsed value."""
-    return messages.withColumn(PARSED, payload_json(F.col(payload)))
+    """Adds the parsed payload (VARIANT), its validity and the picked feature values as
+    columns, in two projections, so that each row is parsed once, the object test runs
+    once and every feature below reads the same picked value."""
+    parsed = messages.withColumn(PARSED, payload_json(F.col(payload)))
+    v = F.col(PARSED)
+    return parsed.withColumns({VALID: is_object(v, F.col(payload).cast("string")),
+                               **{name: field(v, *keys) for name, keys in _FIELDS.items()}})
 
 
-def decoded_columns(payload: Column, v: Column | None = None) -> dict[str, Column]:
-    """Typed model features of a payload, as named columns.
+def picked_columns() -> list[str]:
+    return [PARSED, VALID, *_FIELDS]
+
+
+def decoded_columns(payload: Column) -> dict[str, Column]:
+    """Typed model features of a message prepared by :func:`with_parsed`, as named columns.
 
     ``valid`` is true for UTF-8 JSON objects. Numbers and numeric text give ``hours``,
     ``sleep_hours`` and ``commute_minutes``; other text gives ``sleep_text`` and
     ``commute_text``. ``support`` is 1/0, 0 when missing, NULL when unrecognised.
-    Pass ``v``, the parsed payload from :func:`with_parsed`, to avoid parsing again.
     """
-    if v is None:
-        v = payload_json(payload)
-    valid = is_object(v)
-    hours = field(v, "WorkHoursPerWeek", "horas_trabalhadas_semana")
-    sleep = field(v, "SleepHours", "horas_sono")
-    gender = field(v, "Gender", "genero")
-    commute = field(v, "CommuteTime", "tempo_deslocamento")
-    support = field(v, "HasMentalHealthSupport", "possui_apoio_saude_mental")
+    valid = F.col(VALID)
+    sleep, commute = F.col("_sleep_v"), F.col("_commute_v")
     sleep_num, commute_num = as_number(sleep), as_number(commute)
 
     def on(c: Column) -> Column:
@@ -111,29 +127,27 @@ def decoded_columns(payload: Column, v: Column | None = None) -> dict[str, Colum
     return {
         "valid": valid,
         "raw_message": F.when(~valid, payload_text(payload)),
-        "id_funcionario": on(as_integral(F.variant_get(v, "$.id_funcionario", "variant"))),
-        "hours": on(as_number(hours)),
+        "id_funcionario": on(as_integral(F.col("_id_v"))),
+        "hours": on(as_number(F.col("_hours_v"))),
         "sleep_hours": on(sleep_num),
         "sleep_text": on(F.when(sleep_num.isNull(), as_text(sleep))),
-        "gender": on(as_text(gender)),
+        "gender": on(as_text(F.col("_gender_v"))),
         "commute_minutes": on(commute_num),
         "commute_text": on(F.when(commute_num.isNull(), as_text(commute))),
-        "support": on(normalize_flag(as_text(support), missing_as=0)),
+        "support": on(normalize_flag(as_text(F.col("_support_v")), missing_as=0)),
     }
 
 
-def snapshot_json(payload: Column, v: Column | None = None) -> Column:
-    """JSON object text of the normalised model fields, values as sent, NULLs written out."""
-    if v is None:
-        v = payload_json(payload)
-    support = normalize_flag(as_text(field(v, "HasMentalHealthSupport",
-                                           "possui_apoio_saude_mental")), missing_as=0)
+def snapshot_json() -> Column:
+    """JSON object text of the normalised model fields of a message prepared by
+    :func:`with_parsed`: values as sent, NULLs written out; NULL for invalid payloads."""
+    support = normalize_flag(as_text(F.col("_support_v")), missing_as=0)
     st = F.struct(
-        F.variant_get(v, "$.id_funcionario", "variant").alias("id_funcionario"),
-        field(v, "WorkHoursPerWeek", "horas_trabalhadas_semana").alias("WorkHoursPerWeek"),
-        field(v, "SleepHours", "horas_sono").alias("SleepHours"),
-        field(v, "Gender", "genero").alias("Gender"),
-        field(v, "CommuteTime", "tempo_deslocamento").alias("CommuteTime"),
+        F.variant_get(F.col(PARSED), "$.id_funcionario", "variant").alias("id_funcionario"),
+        F.col("_hours_v").alias("WorkHoursPerWeek"),
+        F.col("_sleep_v").alias("SleepHours"),
+        F.col("_gender_v").alias("Gender"),
+        F.col("_commute_v").alias("CommuteTime"),
         support.alias("HasMentalHealthSupport"),
     )
-    return F.when(is_object(v), F.to_json(st, {"ignoreNullFields": "false"}))
+    return F.when(F.col(VALID), F.to_json(st, {"ignoreNullFields": "false"}))

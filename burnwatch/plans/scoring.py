@@ -88,7 +88,7 @@ def survey_risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode(messages: DataFrame) -> DataFrame:
     """message_id, redelivery_count and the decoded features of each message."""
-    cols = pl.decoded_columns(F.col("payload"), F.col(pl.PARSED))
+    cols = pl.decoded_columns(F.col("payload"))
     return pl.with_parsed(messages).select("message_id", "redelivery_count",
                                            *[c.alias(n) for n, c in cols.items()])
 
@@ -109,11 +109,10 @@ def message_probability(params: ModelParams, d: str = "") -> Column:
 def score_messages(messages: DataFrame, params: ModelParams, keep: list[str] = ()) -> DataFrame:
     """One output row per message: ids, id_funcionario, probability, prediction and the
     JSON snapshot of its normalised fields (``raw_features``)."""
-    v = F.col(pl.PARSED)
-    cols = pl.decoded_columns(F.col("payload"), v)
+    cols = pl.decoded_columns(F.col("payload"))
     d = pl.with_parsed(messages).select(
         "message_id", "redelivery_count", *keep, *[c.alias(n) for n, c in cols.items()],
-        pl.snapshot_json(F.col("payload"), v).alias("raw_features"))
+        pl.snapshot_json().alias("raw_features"))
     p = message_probability(params)
     return d.select("message_id", "redelivery_count", *keep, "id_funcionario",
                     p.alias("probability"), threshold_label(p).alias("prediction"),
@@ -142,7 +141,7 @@ def score_keep_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON snapshot of each decodable message's normalised model fields."""
     t = pl.with_parsed(common.topic(spark, data_dir))
-    snap = pl.snapshot_json(F.col("payload"), F.col(pl.PARSED))
+    snap = pl.snapshot_json()
     return t.select("message_id", "redelivery_count", snap.alias("snapshot")).where(
         F.col("snapshot").isNotNull())
 

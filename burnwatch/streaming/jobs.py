@@ -94,7 +94,7 @@ def quality_counts(messages: DataFrame) -> DataFrame:
     and valid. Works on batch and streaming frames."""
     ok = pl.utf8_ok(F.col("payload"))
     v = pl.payload_json(F.col("payload"))
-    obj = pl.is_object(v)
+    obj = pl.is_object(v, F.col("payload").cast("string"))
     return (messages.groupBy("topic", F.to_date("publish_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(F.col("redelivery_count") > 0).alias("redelivered"),

@@ -8,7 +8,7 @@ from pyspark.sql import Window, functions as F
 
 from burnwatch.functions.bands import sleep_band
 from burnwatch.functions.flags import normalize_flag
-from burnwatch.functions.payload import decoded_columns, snapshot_json
+from burnwatch.functions.payload import decoded_columns, snapshot_json, with_parsed
 from burnwatch.operators import evaluation as ev
 from burnwatch.operators.columns import (NullKeyError, cast_best_effort, cast_report,
                                          rename_present, require_key)
@@ -160,7 +160,7 @@ PAYLOADS = [b'{"WorkHoursPerWeek": "40.0", "horas_sono": 5, "Gender": "F", "Comm
 
 
 def test_payload_decoding(spark):
-    df = spark.createDataFrame([(p,) for p in PAYLOADS], "payload binary")
+    df = with_parsed(spark.createDataFrame([(p,) for p in PAYLOADS], "payload binary"))
     cols = decoded_columns(F.col("payload"))
     rows = df.select(*[c.alias(n) for n, c in cols.items()]).collect()
     assert [r["valid"] for r in rows] == [True, False, False, False, False, False, True]
@@ -170,7 +170,7 @@ def test_payload_decoding(spark):
     assert rows[3]["raw_message"] == "�"
     g = rows[6]
     assert (g["hours"], g["commute_minutes"], g["support"], g["id_funcionario"]) == (41.0, 30.0, None, None)
-    snap = df.select(snapshot_json(F.col("payload"))).collect()
+    snap = df.select(snapshot_json()).collect()
     import json
     s0 = json.loads(snap[0][0])
     assert set(s0) == {"id_funcionario", "WorkHoursPerWeek", "SleepHours", "Gender", "CommuteTime",
