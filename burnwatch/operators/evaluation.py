@@ -14,6 +14,7 @@ import math
 from pyspark.sql import DataFrame, functions as F
 
 from burnwatch.functions.scoring import THRESHOLD
+from burnwatch.session import materialize
 from burnwatch.operators.ordering import numbered, running_totals
 from burnwatch.operators.quantiles import (DECILE_PROBS, exact_quantiles, quantile_bin,
                                            risk_decile)
@@ -48,7 +49,7 @@ def score_counts(predictions: DataFrame, employees: DataFrame, by: list = ()) ->
            .groupBy("id_funcionario", *by, F.col("probability").alias("score"))
            .agg(F.count(F.lit(1)).alias("_n")))
     j = pre.join(labels_of(employees), "id_funcionario")
-    return counts_from(j, names, weight="_n")
+    return materialize(counts_from(j, names, weight="_n"))
 
 
 def counts_from(rows: DataFrame, by: list[str] = (), score: str = "score", label: str = "label",

@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, functions as F
 
 from burnwatch.operators.ordering import running_totals
+from burnwatch.session import materialize
 
 # Quantile probabilities of decile edges: 0, 0.1, ..., 1.0.
 DECILE_PROBS = [i / 10 for i in range(11)]
@@ -27,8 +28,8 @@ def order_statistics(df: DataFrame, col: str, ranks: list[int],
     if not ranks:
         return {}
     w = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
-    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(
-        w.cast("bigint").alias("_c"))
+    counts = materialize(df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(
+        w.cast("bigint").alias("_c")))
     n_distinct = counts.count()
     cum = running_totals(counts, "_v", {"_cum": "_c"}, n_rows=n_distinct)
     lo = F.col("_cum") - F.col("_c")

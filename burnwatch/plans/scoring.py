@@ -17,6 +17,7 @@ from burnwatch.functions.scoring import (ModelParams, all_models, band_with_medi
 from burnwatch.operators import evaluation as ev
 from burnwatch.operators.ordering import numbered
 from burnwatch.plans import common
+from burnwatch.session import materialize
 from burnwatch.specs import COMMUTE, GENDER, HOURS, SLEEP, SUPPORT
 
 
@@ -69,8 +70,8 @@ def model_version_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area of every registered version on stored labels."""
     s = _scored_by_every_model(spark, data_dir).where(
         F.col("probability").isNotNull() & F.col("risco_burnout").isNotNull())
-    counts = ev.counts_from(s, by=["model_name", "version"], score="probability",
-                            label="risco_burnout")
+    counts = materialize(ev.counts_from(s, by=["model_name", "version"], score="probability",
+                                        label="risco_burnout"))
     return ev.roc_auc(counts, by=["model_name", "version"])
 
 
@@ -79,7 +80,8 @@ def survey_risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     params = latest_model(common.registry(spark, data_dir))
     e = common.employees(spark, data_dir).select(
         employee_probability(params).alias("score"), F.col("risco_burnout").alias("label"))
-    counts = ev.counts_from(e.where(F.col("score").isNotNull() & F.col("label").isNotNull()))
+    counts = materialize(
+        ev.counts_from(e.where(F.col("score").isNotNull() & F.col("label").isNotNull())))
     table = ev.decile_table(counts, ev.decile_edges(counts))
     return table.withColumn("Taxa_Burnout", F.lit(100.0) * F.col("Casos") / F.col("Pessoas"))
 

@@ -20,6 +20,7 @@ from burnwatch.operators.logistic import fit_penalised_logistic
 from burnwatch.operators.split import stratified_split as split_rows
 from burnwatch.plans import common
 from burnwatch.plans.scoring import score_prepared
+from burnwatch.session import materialize
 from burnwatch.sinks.files import write_csv
 from burnwatch.sinks.tables import Warehouse
 from burnwatch.specs import COMMUTE, DEFAULT_MODEL, HOURS, LABEL, REGISTRY_DDL
@@ -160,7 +161,7 @@ def train_run(spark: SparkSession, data_dir: str, wh: Warehouse,
     scored.write.parquet(scored_path)
     scored = spark.read.parquet(scored_path)
 
-    counts = ev.counts_from(scored)
+    counts = materialize(ev.counts_from(scored))
     auc_row = ev.roc_auc(counts).first()
     conf = scored.agg(*[
         F.count_if((F.col("label") == lab) & (F.col("pred") == p)).alias(n)

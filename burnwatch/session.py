@@ -64,3 +64,14 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder for one job run under the checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), "burnwatch", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    Used for small aggregated tables that several later stages read (per-score counts,
+    distinct values with counts): their raw input is then scanned once, and a lost executor
+    recomputes from the checkpoint instead of from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
