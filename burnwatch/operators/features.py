@@ -61,11 +61,12 @@ def prepare_with_median(employees: DataFrame) -> tuple[DataFrame, float | None]:
 def guard_training(employees: DataFrame, prepared: DataFrame | None = None) -> dict:
     """rows, has_label, complete_rows and proceed (label present and >= 10 complete rows)."""
     has_label = "risco_burnout" in employees.columns
-    rows = employees.count()
-    n_complete = 0
     if has_label:
         fb = flag_and_band(employees, 0.0)
-        n_complete = fb.where(complete(fb)).count()
+        r = fb.agg(F.count(F.lit(1)).alias("n"), F.count_if(complete(fb)).alias("c")).first()
+        rows, n_complete = int(r["n"]), int(r["c"])
+    else:
+        rows, n_complete = employees.count(), 0
     return {"rows": rows, "has_label": has_label, "complete_rows": n_complete,
             "proceed": has_label and n_complete >= MIN_TRAINING_ROWS}
 
@@ -113,14 +114,12 @@ def _sort_key(v):
 
 
 def fit_feature_space(prepared: DataFrame) -> FeatureSpace:
-    """Mean and population sd of hours plus sorted categories, from one aggregate pass for
-    the scaling and one distinct pass per block (blocks have few categories)."""
+    """Mean and population sd of hours plus the sorted categories of each block, from one
+    aggregate pass (the category sets are the vocabularies, small by nature)."""
     r = prepared.agg(F.avg(F.col(HOURS).cast("double")).alias("m"),
-                     F.stddev_pop(F.col(HOURS).cast("double")).alias("s")).first()
-    vocab = {}
-    for f in CATEGORICAL:
-        vals = [row[0] for row in prepared.select(f).distinct().collect() if row[0] is not None]
-        vocab[f] = sorted(vals, key=_sort_key)
+                     F.stddev_pop(F.col(HOURS).cast("double")).alias("s"),
+                     *[F.collect_set(f).alias(f) for f in CATEGORICAL]).first()
+    vocab = {f: sorted((v for v in r[f] if v is not None), key=_sort_key) for f in CATEGORICAL}
     return FeatureSpace(float(r["m"]), float(r["s"] or 0.0), vocab)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 
 
 def fit_penalised_logistic(rows: DataFrame, features: str = "features", label: str = "label",
-                           C: float = 1.0, tol: float = 1e-12, max_iter: int = 1000
+                           C: float = 1.0, tol: float = 1e-10, max_iter: int = 1000
                            ) -> tuple[list[float], float]:
     """Fit on ``rows`` (array<double> features, 0/1 label). Returns (weights, intercept)."""
     compact = rows.groupBy(features, label).agg(F.count(F.lit(1)).alias("_n"))
