@@ -1 +1,21 @@
 """Column expressions: everything here returns a ``Column`` evaluated inside the JVM."""
+
+
+import datetime as _dt
+
+from pyspark.sql import Column as _Column, functions as _F
+
+
+def utc_now() -> _dt.datetime:
+    """The current UTC time without zone, truncated to microseconds."""
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
+def ntz_literal(at: _dt.datetime) -> _Column:
+    """A zone-less timestamp literal, independent of the session and process time zones."""
+    return _F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def epoch_seconds(at: _dt.datetime) -> int:
+    """Whole seconds since 1970-01-01 of a zone-less UTC time."""
+    return int((at - _dt.datetime(1970, 1, 1)).total_seconds() // 1)

@@ -8,6 +8,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from burnwatch.functions import epoch_seconds, ntz_literal, utc_now
 from burnwatch.functions import payload as pl
 from burnwatch.functions.bands import nan_to_null
 from burnwatch.functions.flags import normalize_flag
@@ -153,25 +154,23 @@ CHECK_BATCH_TIME = dt.datetime(2026, 12, 1, 0, 0, 0)
 
 
 def batch_time(at: dt.datetime | None = None) -> Column:
-    """One zone-less UTC time for a whole batch (the current time unless given)."""
-    if at is None:
-        return F.current_timestamp().cast("timestamp_ntz")
-    return F.lit(at).cast("timestamp_ntz")
+    """One zone-less UTC time for a whole batch (the current time unless given), fixed on
+    the driver so that every row and every retried task sees the same value."""
+    return ntz_literal(at or utc_now())
 
 
-def output_name(t: Column) -> Column:
+def output_name(at: dt.datetime) -> str:
     """'predictions_<epoch seconds>.csv' for a batch time."""
-    secs = F.unix_timestamp(t.cast("timestamp"))
-    return F.concat(F.lit("predictions_"), secs.cast("string"), F.lit(".csv"))
+    return f"predictions_{epoch_seconds(at)}.csv"
 
 
 def stamp_batch_time(spark: SparkSession, data_dir: str,
                      at: dt.datetime = CHECK_BATCH_TIME) -> DataFrame:
     """Every message of a batch stamped with one batch time and the batch output name."""
-    t = batch_time(at)
+    at = at or utc_now()
     return common.topic(spark, data_dir).select("message_id", "redelivery_count",
-                                                t.alias("predicted_at"),
-                                                output_name(t).alias("output_name"))
+                                                batch_time(at).alias("predicted_at"),
+                                                F.lit(output_name(at)).alias("output_name"))
 
 
 def with_new_ids(batch: DataFrame, stored_max: int, n_rows: int | None = None) -> DataFrame:

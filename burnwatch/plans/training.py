@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from burnwatch.functions import ntz_literal, utc_now
 from burnwatch.functions.scoring import ModelParams, threshold_label
 from burnwatch.operators import evaluation as ev
 from burnwatch.operators.features import (FeatureSpace, fit_feature_space, prepare_with_median,
@@ -117,7 +118,7 @@ def publish(wh: Warehouse, base_registry: DataFrame | None, params: ModelParams,
         row, "model_name string, version bigint, run_id string, test_size double, "
              "random_state bigint, hours_mean double, hours_sd double, sleep_median double, "
              "intercept double, weights array<struct<feature:string,level:string,weight:double>>"
-    ).withColumn("created_at", F.localtimestamp())
+    ).withColumn("created_at", ntz_literal(utc_now()))
     wh.append("model_registry", df)
     return ModelParams(params.model_name, version, params.intercept, params.hours_mean,
                        params.hours_sd, params.sleep_median, params.weights)
@@ -183,7 +184,7 @@ def train_run(spark: SparkSession, data_dir: str, wh: Warehouse,
         [(run_id, float(test_size), int(random_state), n_train, n_test,
           None if auc is None or math.isnan(auc) else float(auc), published.version)],
         "run_id string, test_size double, random_state bigint, n_train bigint, n_test bigint, "
-        "roc_auc double, model_version bigint").withColumn("recorded_at", F.localtimestamp()))
+        "roc_auc double, model_version bigint").withColumn("recorded_at", ntz_literal(utc_now())))
     return {"run_id": run_id, "deciles": deciles, "params": published}
 
 

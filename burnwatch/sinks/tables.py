@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
+from burnwatch.functions import ntz_literal, utc_now
 from burnwatch.session import new_workspace
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -155,5 +156,5 @@ class Warehouse:
         rows = [(run_id, stage, int(o), int(i)) for stage, (o, i) in counts.items()]
         df = (self.spark.createDataFrame(
             rows, "run_id string, stage string, rows_offered bigint, rows_inserted bigint")
-            .withColumn("recorded_at", F.localtimestamp()))
+            .withColumn("recorded_at", ntz_literal(utc_now())))
         self.append("runs", df)

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from burnwatch.functions import utc_now
 from burnwatch.session import new_workspace
 from burnwatch.specs import PREDICTION_COLUMNS
 
@@ -69,8 +70,8 @@ class PredictionTable:
         scored = scored.persist()
         try:
             n = scored.count()
-            rows = prediction_rows(scored, at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                                   self.max_id_before(batch_id), n_rows=n)
+            rows = prediction_rows(scored, at or utc_now(), self.max_id_before(batch_id),
+                                   n_rows=n)
             self._write(rows, batch_id)
         finally:
             scored.unpersist()
