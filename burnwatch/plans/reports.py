@@ -344,3 +344,81 @@ eq AS (SELECT p.later, p.earlier, p.lines, p.b_t FROM pairs p
 SELECT later AS object_key, arg_min(earlier, (b_t, earlier)) AS duplicate_of, any_value(lines) AS lines
 FROM eq GROUP BY later
 """
+
+
+# -- data-quality and coverage reports -------------------------------------------------------
+
+# Plausible working ages; answers outside are counted as impossible.
+MIN_AGE, MAX_AGE = 16, 100
+
+
+def export_quality_report(spark: SparkSession, data_dir: str, min_age: int = MIN_AGE,
+                          max_age: int = MAX_AGE) -> DataFrame:
+    """Per landed survey export: its modification time, lines, distinct employees and the
+    counts of dirty values the conforming steps meet (missing employee ids, unrecognised
+    support answers, NaN or missing sleep hours, ages outside [min_age, max_age])."""
+    from burnwatch.functions.flags import flag_recognised
+    s = common.survey(spark, data_dir)
+    listing = common.uploads(spark, data_dir).select(
+        F.col("object_key").alias("source_file"), "modified_at")
+    sleep = F.col("SleepHours")
+    per_file = s.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("EmployeeID").alias("employees"),
+        F.count_if(F.col("EmployeeID").isNull()).alias("null_employee_ids"),
+        F.count_if(~flag_recognised(F.col("HasMentalHealthSupport"))).alias("unrecognised_flags"),
+        F.count_if(F.isnan(sleep)).alias("nan_sleep"),
+        F.count_if(sleep.isNull()).alias("missing_sleep"),
+        F.count_if((F.col("Age") < min_age) | (F.col("Age") > max_age)).alias("impossible_ages"))
+    return per_file.join(listing, "source_file", "left").select(
+        F.col("source_file").alias("object_key"), "modified_at", "lines", "employees",
+        "null_employee_ids", "unrecognised_flags", "nan_sleep", "missing_sleep", "impossible_ages")
+
+
+def label_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of predicted_at: predictions, scored ones (with a probability), those
+    naming an employee, and those whose employee has a stored burnout label, with the
+    labelled share of scored predictions: how much of each month's evaluation rests on
+    labels. Predictions are counted per (month, employee) before the label join."""
+    p = common.predictions(spark, data_dir)
+    per = (p.groupBy(F.trunc("predicted_at", "month").alias("month"), "id_funcionario")
+           .agg(F.count(F.lit(1)).alias("n"), F.count("probability").alias("scored")))
+    labelled_ids = common.employees(spark, data_dir).where(
+        F.col("risco_burnout").isNotNull()).select("id_funcionario", F.lit(True).alias("_lab"))
+    j = per.join(labelled_ids, "id_funcionario", "left")
+    out = j.groupBy("month").agg(
+        F.sum("n").alias("predictions"), F.sum("scored").alias("scored"),
+        F.sum(F.when(F.col("id_funcionario").isNotNull(), F.col("n")).otherwise(0)).alias("with_employee"),
+        F.sum(F.when(F.col("_lab"), F.col("scored")).otherwise(0)).alias("labelled"))
+    return out.select("month", *[F.col(c).cast("bigint").alias(c) for c in
+                                 ("predictions", "scored", "with_employee", "labelled")],
+                      F.when(F.col("scored") > 0, F.col("labelled") / F.col("scored"))
+                      .alias("labelled_share"))
+
+
+EXPORT_QUALITY_REPORT_SQL = """
+SELECT s.source_file AS object_key, any_value(u.modified_at) AS modified_at, count(*) AS lines,
+       count(DISTINCT EmployeeID) AS employees,
+       count(*) FILTER (WHERE EmployeeID IS NULL) AS null_employee_ids,
+       count(*) FILTER (WHERE HasMentalHealthSupport IS NOT NULL AND
+         lower(regexp_replace(HasMentalHealthSupport, '^\\s+|\\s+$', '', 'g'))
+           NOT IN ('sim','yes','1','não','nao','no','0')) AS unrecognised_flags,
+       count(*) FILTER (WHERE isnan(SleepHours)) AS nan_sleep,
+       count(*) FILTER (WHERE SleepHours IS NULL) AS missing_sleep,
+       count(*) FILTER (WHERE Age < 16 OR Age > 100) AS impossible_ages
+FROM survey_responses s LEFT JOIN upload_objects u ON u.object_key = s.source_file
+GROUP BY s.source_file
+"""
+
+LABEL_COVERAGE_BY_MONTH_SQL = """
+SELECT date_trunc('month', p.predicted_at)::DATE AS month, count(*) AS predictions,
+       count(p.probability) AS scored, count(p.id_funcionario) AS with_employee,
+       count(p.probability) FILTER (WHERE e.id_funcionario IS NOT NULL) AS labelled,
+       CASE WHEN count(p.probability) > 0
+            THEN count(p.probability) FILTER (WHERE e.id_funcionario IS NOT NULL) / count(p.probability) END
+         AS labelled_share
+FROM prediction_log p
+LEFT JOIN (SELECT id_funcionario FROM conformed_employees WHERE risco_burnout IS NOT NULL) e
+  USING (id_funcionario)
+GROUP BY 1
+"""

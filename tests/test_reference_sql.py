@@ -60,6 +60,8 @@ PAIRS = {
     "scan_survey_csv": (batch.scan_survey_csv, batch.SCAN_SURVEY_CSV_SQL),
     "prepare_features": (training.prepare_features, training.PREPARE_FEATURES_SQL),
     "standard_scale": (training.standard_scale, training.STANDARD_SCALE_SQL),
+    "export_quality_report": (reports.export_quality_report, reports.EXPORT_QUALITY_REPORT_SQL),
+    "label_coverage_by_month": (reports.label_coverage_by_month, reports.LABEL_COVERAGE_BY_MONTH_SQL),
 }
 
 ORDERED = {"decile_report"}
