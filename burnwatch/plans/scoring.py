@@ -109,19 +109,56 @@ def message_probability(params: ModelParams, d: str = "") -> Column:
     return F.when(F.col("valid"), p)
 
 
-def score_messages(messages: DataFrame, params: ModelParams, keep: list[str] = ()) -> DataFrame:
+MESSAGE_IDS = ("message_id", "redelivery_count")
+
+
+def score_messages(messages: DataFrame, params: ModelParams, keep: list[str] = (),
+                   ids: tuple = MESSAGE_IDS) -> DataFrame:
     """One output row per message: ids, id_funcionario, probability, prediction and the
     JSON snapshot of its normalised fields (``raw_features``)."""
     cols = pl.decoded_columns(F.col("payload"))
     d = pl.with_parsed(messages).select(
-        "message_id", "redelivery_count", *keep, *[c.alias(n) for n, c in cols.items()],
+        *ids, *keep, *[c.alias(n) for n, c in cols.items()],
         pl.snapshot_json().alias("raw_features"))
     p = message_probability(params)
-    return d.select("message_id", "redelivery_count", *keep, "id_funcionario",
+    return d.select(*ids, *keep, "id_funcionario",
                     p.alias("probability"), threshold_label(p).alias("prediction"),
                     "raw_features", "valid", "hours", "support")
 
 
+MISSING_INSTANCES = "request has no 'instances' list"
+
+
+def answer_requests(requests: DataFrame, params: ModelParams, key: str = "request_id",
+                    body: str = "body") -> DataFrame:
+    """Answer JSON scoring requests ``{"instances": [{...}, ...]}``: per request, parallel
+    lists of predictions and probabilities in instance order (NULL elements for instances
+    that cannot be scored), or only an error text when the body has no instances list.
+
+    Instances are exploded with their position and scored where they are; only
+    (position, prediction, probability) triples are gathered back per request."""
+    inst = F.try_variant_get(F.try_parse_json(F.col(body)), "$.instances", "array<variant>")
+    tagged = requests.select(key, inst.alias("_inst"))
+    items = (tagged.where(F.col("_inst").isNotNull())
+             .select(key, F.posexplode("_inst").alias("pos", "_item"))
+             .select(key, "pos", F.to_json("_item").cast("binary").alias("payload")))
+    scored = score_messages(items, params, ids=(key, "pos"))
+    item = F.struct("pos", "prediction", "probability")
+    answered = (scored.groupBy(key).agg(F.array_sort(F.collect_list(item)).alias("_i"))
+                .select(key, F.transform("_i", lambda x: x["prediction"]).alias("predictions"),
+                        F.transform("_i", lambda x: x["probability"]).alias("probabilities"),
+                        F.lit(None).cast("string").alias("error")))
+    empty = (tagged.where(F.col("_inst").isNotNull() & (F.size("_inst") == 0))
+             .select(key, F.array().cast("array<int>").alias("predictions"),
+                     F.array().cast("array<double>").alias("probabilities"),
+                     F.lit(None).cast("string").alias("error")))
+    failed = tagged.where(F.col("_inst").isNull()).select(
+        key, F.lit(None).cast("array<int>").alias("predictions"),
+        F.lit(None).cast("array<double>").alias("probabilities"),
+        F.lit(MISSING_INSTANCES).alias("error"))
+    return answered.unionByName(empty).unionByName(failed)
+
+
 def predict_message_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message scored by the newest burnout_model, one output row per message."""
     params = latest_model(common.registry(spark, data_dir))
