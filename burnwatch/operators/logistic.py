@@ -38,8 +38,10 @@ def fit_penalised_logistic(rows: DataFrame, features: str = "features", label: s
     mirror = staged.select(F.transform(with_one, lambda v: -v).alias("_x"),
                            (F.lit(1.0) - F.col(label).cast("double")).alias("_y"),
                            (F.col("_n") - F.col("_k")).cast("double").alias("_w"))
+    # The reduced table is small: a few partitions keep each L-BFGS pass to a few tasks.
+    parts = max(1, min(rows.sparkSession.sparkContext.defaultParallelism, int(total) // 50_000 + 1))
     data = keep.unionByName(mirror).where(F.col("_w") > 0).select(
-        array_to_vector("_x").alias("_v"), "_y", "_w")
+        array_to_vector("_x").alias("_v"), "_y", "_w").coalesce(parts)
     lr = LogisticRegression(featuresCol="_v", labelCol="_y", weightCol="_w",
                             fitIntercept=False, standardization=False, elasticNetParam=0.0,
                             regParam=1.0 / (C * float(total)), tol=tol, maxIter=max_iter)
