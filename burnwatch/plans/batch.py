@@ -247,7 +247,7 @@ def scan_with_fallback(spark: SparkSession, data_dir: str,
                      SILVER_SCHEMA)
 
 
-# -- reference SQL (DuckDB, tables as views under their names) -------------------------------
+# -- the same results stated as SQL (DuckDB, tables as views under their names) ------------
 
 _SILVER_SELECT = ", ".join(f"{e} AS {s}" for e, s in zip(SURVEY_COLUMNS, SILVER_COLUMNS))
 

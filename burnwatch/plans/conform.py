@@ -133,7 +133,7 @@ def skipped_existing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.col("EmployeeID").alias("id_funcionario"), "incoming_lines"))
 
 
-# -- reference SQL (DuckDB, tables as views under their names) -------------------------------
+# -- the same results stated as SQL (DuckDB, tables as views under their names) ------------
 
 # Trimmed, lower-cased support answer.
 _FLAG_TEXT = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"

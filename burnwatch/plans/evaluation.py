@@ -93,7 +93,7 @@ def threshold_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(pred == F.col("prediction"), F.lit(False)).alias("agrees"))
 
 
-# -- reference SQL (DuckDB, tables as views under their names) -------------------------------
+# -- the same results stated as SQL (DuckDB, tables as views under their names) ------------
 
 # Logged predictions with their employee's stored label.
 EVALUATION_ROWS_SQL = """

@@ -210,7 +210,7 @@ def repair_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.unionByName(converted)
 
 
-# -- reference SQL (DuckDB, tables as views under their names) -------------------------------
+# -- the same results stated as SQL (DuckDB, tables as views under their names) ------------
 
 # Sleep-band counts of prepared employees.
 SLEEP_BAND_BURNOUT_COUNTS_SQL = """

@@ -275,7 +275,7 @@ def save_predictions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# -- reference SQL (DuckDB, tables as views under their names) -------------------------------
+# -- the same results stated as SQL (DuckDB, tables as views under their names) ------------
 
 _SUPPORT_FLAG_SQL = """CASE WHEN possui_apoio_saude_mental IS NULL THEN '0'
   WHEN lower(regexp_replace(possui_apoio_saude_mental, '^\\s+|\\s+$', '', 'g')) IN ('sim','yes','1') THEN '1'

@@ -204,7 +204,7 @@ def notebook_decile_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return run["deciles"].orderBy("Decil")
 
 
-# -- reference SQL (DuckDB, tables as views under their names) -------------------------------
+# -- the same results stated as SQL (DuckDB, tables as views under their names) ------------
 
 PREPARE_FEATURES_SQL = """
 WITH med AS (SELECT quantile_cont(horas_sono, 0.5) AS m FROM conformed_employees

@@ -1,4 +1,4 @@
-"""Every job that reference SQL can state exactly, against that SQL in DuckDB."""
+"""Every job whose result SQL can state exactly, against that SQL run in DuckDB."""
 
 import pytest
 
@@ -72,7 +72,7 @@ KEYED_LOADS = {"insert_if_absent", "silver_conform", "survey_batch_refresh", "ru
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, name):
+def test_matches_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     job, sql = PAIRS[name]
     con = duck(data_dir)
