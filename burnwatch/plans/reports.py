@@ -422,3 +422,34 @@ LEFT JOIN (SELECT id_funcionario FROM conformed_employees WHERE risco_burnout IS
   USING (id_funcionario)
 GROUP BY 1
 """
+
+
+def prediction_drift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISO week of predicted_at and per department and remote-work mode of the stored
+    employee: scored predictions, mean probability and the share predicted at risk, to spot
+    drift by segment. Predictions are reduced per (week, employee) before the join with the
+    employee attributes, so an employee with very many predictions is one row per week."""
+    p = (common.predictions(spark, data_dir).where(F.col("probability").isNotNull())
+         .groupBy(F.date_trunc("week", F.col("predicted_at")).cast("date").alias("week"),
+                  "id_funcionario")
+         .agg(F.count(F.lit(1)).alias("n"), F.sum("probability").alias("p_sum"),
+              F.count_if(F.col("prediction") == 1).alias("at_risk"),
+              F.count("prediction").alias("with_class")))
+    e = common.employees(spark, data_dir).select("id_funcionario", "departamento", "trabalho_remoto")
+    return (p.join(e, "id_funcionario")
+            .groupBy("week", "departamento", "trabalho_remoto")
+            .agg(F.sum("n").alias("predictions"),
+                 (F.sum("p_sum") / F.sum("n")).alias("mean_probability"),
+                 F.try_divide(F.sum("at_risk").cast("double"), F.sum("with_class").cast("double"))
+                 .alias("at_risk_share")))
+
+
+PREDICTION_DRIFT_BY_SEGMENT_SQL = """
+SELECT CAST(date_trunc('week', p.predicted_at) AS DATE) AS week, e.departamento, e.trabalho_remoto,
+       count(*) AS predictions, avg(p.probability) AS mean_probability,
+       CASE WHEN count(p.prediction) > 0
+            THEN count(*) FILTER (WHERE p.prediction = 1) / count(p.prediction) END AS at_risk_share
+FROM prediction_log p JOIN conformed_employees e USING (id_funcionario)
+WHERE p.probability IS NOT NULL
+GROUP BY 1, 2, 3
+"""

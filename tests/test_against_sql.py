@@ -62,6 +62,8 @@ PAIRS = {
     "standard_scale": (training.standard_scale, training.STANDARD_SCALE_SQL),
     "export_quality_report": (reports.export_quality_report, reports.EXPORT_QUALITY_REPORT_SQL),
     "label_coverage_by_month": (reports.label_coverage_by_month, reports.LABEL_COVERAGE_BY_MONTH_SQL),
+    "prediction_drift_by_segment": (reports.prediction_drift_by_segment,
+                                    reports.PREDICTION_DRIFT_BY_SEGMENT_SQL),
 }
 
 ORDERED = {"decile_report"}
