@@ -429,9 +429,10 @@ def prediction_drift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     employee: scored predictions, mean probability and the share predicted at risk, to spot
     drift by segment. Predictions are reduced per (week, employee) before the join with the
     employee attributes, so an employee with very many predictions is one row per week."""
+    day = F.to_date("predicted_at")
+    monday = F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7))
     p = (common.predictions(spark, data_dir).where(F.col("probability").isNotNull())
-         .groupBy(F.date_trunc("week", F.col("predicted_at")).cast("date").alias("week"),
-                  "id_funcionario")
+         .groupBy(monday.alias("week"), "id_funcionario")
          .agg(F.count(F.lit(1)).alias("n"), F.sum("probability").alias("p_sum"),
               F.count_if(F.col("prediction") == 1).alias("at_risk"),
               F.count("prediction").alias("with_class")))
