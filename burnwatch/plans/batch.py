@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from burnwatch.operators.columns import GuardError, rename_present, require_key
+from burnwatch.operators.columns import rename_present, require_key
 from burnwatch.plans import common
 from burnwatch.sinks.files import write_csv
 from burnwatch.sinks.tables import Warehouse
@@ -64,14 +64,21 @@ def gold_rows(silver: DataFrame) -> DataFrame:
     return silver.select([F.col(c).cast(GOLD_TYPES[c]).alias(c) for c in GOLD_COLUMNS])
 
 
-def load_gold(wh: Warehouse, silver: DataFrame) -> tuple[DataFrame, dict]:
-    """Insert silver employees not yet in gold. Empty silver stops without writing."""
+def load_gold(wh: Warehouse, silver: DataFrame) -> tuple[DataFrame | None, dict]:
+    """Insert silver employees not yet in gold. Empty silver stops without writing (the
+    gold table is not even created) and returns no rows."""
     if silver.isEmpty():
-        raise GuardError("silver is empty; gold not written")
+        return None, {"offered": 0, "inserted": 0}
     wh.create_declared(GOLD, GOLD_DDL, key=[SILVER_KEY])
     return wh.insert_if_absent(GOLD, gold_rows(silver), [SILVER_KEY])
 
 
+def _gold_or_empty(wh: Warehouse) -> DataFrame:
+    if wh.exists(GOLD):
+        return wh.read(GOLD)
+    return wh.spark.createDataFrame([], GOLD_DDL)
+
+
 def seed_silver(wh: Warehouse, stored: DataFrame) -> None:
     """Create silver and copy the stored conformed rows into it."""
     wh.create_declared(SILVER, SILVER_DDL, key=[SILVER_KEY])
@@ -97,18 +104,22 @@ def bronze_ingest(spark: SparkSession, data_dir: str, prefix: str = SURVEY_PREFI
 
 def silver_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every bronze line into the stored silver table (insert if absent, first line
-    per employee in arrival order) and return silver after the load."""
+    per employee in arrival order), record rows offered and inserted in the runs table, and
+    return silver after the load."""
     wh = Warehouse(spark, "silver")
     seed_silver(wh, common.employees(spark, data_dir))
-    load_silver(wh, common.survey(spark, data_dir), common.uploads(spark, data_dir))
+    _, counts = load_silver(wh, common.survey(spark, data_dir), common.uploads(spark, data_dir))
+    wh.record_run(uuid.uuid4().hex, {"silver": (counts["offered"], counts["inserted"])})
     return wh.read(SILVER)
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the gold table from stored silver into an empty gold table."""
+    """Publish the gold table from stored silver into an empty gold table; rows offered and
+    inserted go to the runs table. Empty silver writes nothing and gives no rows."""
     wh = Warehouse(spark, "gold")
-    load_gold(wh, common.employees(spark, data_dir))
-    return wh.read(GOLD)
+    _, counts = load_gold(wh, common.employees(spark, data_dir))
+    wh.record_run(uuid.uuid4().hex, {"gold": (counts["offered"], counts["inserted"])})
+    return _gold_or_empty(wh)
 
 
 def refresh(spark: SparkSession, data_dir: str, wh: Warehouse,
@@ -139,7 +150,7 @@ def survey_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end refresh over every landed export; returns the gold table."""
     wh = Warehouse(spark, "refresh")
     refresh(spark, data_dir, wh)
-    return wh.read(GOLD)
+    return _gold_or_empty(wh)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

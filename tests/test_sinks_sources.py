@@ -101,3 +101,12 @@ def test_fallback_order(spark, tmp_path):
     assert got.count() == 1
     empty = scan_with_fallback(spark, [lambda: spark.read.parquet(missing)], df.schema)
     assert empty.count() == 0 and empty.schema == df.schema
+
+
+def test_gold_stops_on_empty_silver(spark):
+    from burnwatch.plans.batch import GOLD, load_gold
+    from burnwatch.specs import SILVER_SCHEMA
+    wh = Warehouse(spark, "t")
+    rows, counts = load_gold(wh, spark.createDataFrame([], SILVER_SCHEMA))
+    assert rows is None and counts == {"offered": 0, "inserted": 0}
+    assert not wh.exists(GOLD)
