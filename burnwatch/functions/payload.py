@@ -36,16 +36,6 @@ def payload_json(payload: Column) -> Column:
     return F.when(utf8_ok(payload), F.try_parse_json(payload.cast("string")))
 
 
-def variant_kind(v: Column) -> Column:
-    """'object', 'array', 'null' or 'scalar' for a parsed value; NULL when unparsed."""
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(s.startswith("OBJECT"), "object")
-            .when(s.startswith("ARRAY"), "array")
-            .when(s == "VOID", "null")
-            .otherwise("scalar"))
-
-
 def is_object(v: Column, text: Column | None = None) -> Column:
     """True when the parsed value is a JSON object. Given the payload ``text`` it is a
     cheap test of the first non-blank character of text that parsed."""
@@ -106,10 +96,6 @@ def with_parsed(messages, payload: str = "payload"):
                                **{name: field(v, *keys) for name, keys in _FIELDS.items()}})
 
 
-def picked_columns() -> list[str]:
-    return [PARSED, VALID, *_FIELDS]
-
-
 def decoded_columns(payload: Column) -> dict[str, Column]:
     """Typed model features of a message prepared by :func:`with_parsed`, as named columns.
 

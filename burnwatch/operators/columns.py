@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from burnwatch.functions.bands import nan_to_null
 
 
 def _q(name: str) -> str:
@@ -127,8 +126,3 @@ def require_key(df: DataFrame, key: list[str]) -> int:
     if nulls:
         raise NullKeyError(f"{nulls} of {n} rows have a NULL {key}; load rejected")
     return n
-
-
-def complete_double(c) -> F.Column:
-    """NULL for NaN, so that completeness checks treat NaN as missing."""
-    return nan_to_null(c)

@@ -18,13 +18,3 @@ def first_per_key(df: DataFrame, key: list[str], order: list) -> DataFrame:
     return (df.groupBy(*key)
             .agg(F.min_by(packed, ordering).alias("_row"))
             .select([F.col("_row").getField(c).alias(c) for c in cols]))
-
-
-def last_per_key(df: DataFrame, key: list[str], order: list) -> DataFrame:
-    """For each key, the row that comes last by ``order``; see :func:`first_per_key`."""
-    cols = df.columns
-    ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    packed = F.struct(*[F.col(f"`{c}`") for c in cols])
-    return (df.groupBy(*key)
-            .agg(F.max_by(packed, ordering).alias("_row"))
-            .select([F.col("_row").getField(c).alias(c) for c in cols]))

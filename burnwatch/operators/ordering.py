@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 BUCKET = "_range"
 ROWS_PER_RANGE = 2_000_000
@@ -85,7 +85,3 @@ def numbered(df: DataFrame, order: str, out: str = "row_number", partition: list
     """Add a 1-based row number in a global order (per ``partition`` group)."""
     return running_totals(df, order, {}, partition, descending, tiebreak, n_rows,
                           rows_per_range, row_number=out)
-
-
-def null_safe_equal(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)

@@ -17,8 +17,8 @@ from burnwatch.sinks.files import write_csv
 from burnwatch.sinks.tables import Warehouse
 from burnwatch.sources.files import scan_csv, scan_with_fallback as _fallback
 from burnwatch.sources.listing import csv_exports, latest_by_name, latest_csv
-from burnwatch.sources.tables import read_table, table_path
-from burnwatch.specs import (GOLD_COLUMNS, GOLD_DDL, GOLD_TYPES, PREDICTION_DDL, SILVER_COLUMNS,
+from burnwatch.sources.tables import read_table
+from burnwatch.specs import (GOLD_COLUMNS, GOLD_DDL, GOLD_TYPES, SILVER_COLUMNS,
                              SILVER_DDL, SILVER_KEY, SILVER_SCHEMA, SURVEY_COLUMNS,
                              SURVEY_PREFIX, SURVEY_TO_SILVER)
 

@@ -7,7 +7,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from burnwatch.functions.bands import nan_to_null
-from burnwatch.operators.dedupe import last_per_key
 from burnwatch.operators.evaluation import roc_auc, score_counts
 from burnwatch.operators.features import prepare_with_median
 from burnwatch.plans import common

@@ -48,12 +48,6 @@ SILVER_SCHEMA = T.StructType(
 )
 SILVER_DDL = ", ".join(f"{c} {t}" for c, t in zip(SILVER_COLUMNS, _SILVER_TYPES))
 
-# Raw export schema as a CSV reader infers it for a clean export.
-SURVEY_SCHEMA = T.StructType(
-    [T.StructField(e, _TYPES[t], True)
-     for e, t in zip(SURVEY_COLUMNS, _SILVER_TYPES)]
-)
-
 # Gold keeps 14 silver columns; the label becomes a double.
 GOLD_COLUMNS = [
     "id_funcionario", "idade", "genero", "pais", "cargo", "departamento", "anos_na_empresa",
@@ -74,8 +68,6 @@ MODEL_ALIASES = {
 }
 HOURS, SLEEP, GENDER, COMMUTE, SUPPORT, LABEL = (
     "WorkHoursPerWeek", "SleepHours", "Gender", "CommuteTime", "HasMentalHealthSupport", "Burnout")
-NUMERIC_FEATURES = [HOURS]
-CATEGORICAL_FEATURES = [SLEEP, GENDER, COMMUTE, SUPPORT]
 
 # Answers of the yes/no support question, compared after trimming and lower-casing.
 FLAG_TRUE = ["sim", "yes", "1"]

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -75,7 +74,3 @@ class PredictionTable:
             self._write(rows, batch_id)
         finally:
             scored.unpersist()
-
-
-def run_label(prefix: str) -> str:
-    return f"{prefix}-{uuid.uuid4().hex[:8]}"
