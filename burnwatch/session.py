@@ -24,6 +24,21 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Settings sized for an input of ``input_bytes``: enough initial shuffle partitions
+    that each holds about ``target_partition_bytes`` (adaptive execution coalesces the
+    small ones at run time), scan splits of the same size, and skew-split thresholds tied
+    to it, so partitions fit executor memory and spill stays bounded."""
+    parts = max(200, -(-int(input_bytes) // int(target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
+
 def build_session(master: str = "local[*]", app: str = "burnwatch",
                   extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings, for scripts and local runs."""
