@@ -181,9 +181,8 @@ def score_keep_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON snapshot of each decodable message's normalised model fields."""
     t = pl.with_parsed(common.topic(spark, data_dir))
-    snap = pl.snapshot_json()
-    return t.select("message_id", "redelivery_count", snap.alias("snapshot")).where(
-        F.col("snapshot").isNotNull())
+    return t.where(F.col(pl.VALID)).select("message_id", "redelivery_count",
+                                           pl.snapshot_json().alias("snapshot"))
 
 
 # Batch time used when the job is replayed or checked: 2026-12-01 00:00:00 UTC.

@@ -41,13 +41,16 @@ class PredictionTable:
     def _ids_path(self) -> str:
         return self.path.rstrip("/") + "_max_ids"
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, batch_id: int, max_id: int | None = None) -> None:
+        """Overwrite batch ``batch_id`` with ``rows`` and record its largest id (computed
+        from the written rows unless the caller knows it)."""
         (rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.path))
-        top = (self.spark.read.parquet(self.path).where(F.col("batch") == batch_id)
-               .agg(F.max("id_pred").alias("max_id")))
-        (top.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        if max_id is None:
+            max_id = (self.spark.read.parquet(self.path).where(F.col("batch") == batch_id)
+                      .agg(F.max("id_pred")).first()[0])
+        (self.spark.createDataFrame([(max_id, batch_id)], "max_id bigint, batch bigint")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self._ids_path))
 
@@ -69,8 +72,9 @@ class PredictionTable:
         scored = scored.persist()
         try:
             n = scored.count()
-            rows = prediction_rows(scored, at or utc_now(), self.max_id_before(batch_id),
-                                   n_rows=n)
-            self._write(rows, batch_id)
+            base = self.max_id_before(batch_id)
+            rows = prediction_rows(scored, at or utc_now(), base, n_rows=n)
+            # New ids are exactly base + 1 ... base + n.
+            self._write(rows, batch_id, max_id=base + n if n else base)
         finally:
             scored.unpersist()
