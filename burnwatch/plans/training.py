@@ -168,10 +168,11 @@ def train_run(spark: SparkSession, data_dir: str, wh: Warehouse,
         F.count_if((F.col("label") == lab) & (F.col("pred") == p)).alias(n)
         for lab, p, n in [(0, 0, "tn"), (0, 1, "fp"), (1, 0, "fn"), (1, 1, "tp")]])
     deciles = ev.decile_rates(ev.decile_table(counts, ev.decile_edges(counts)))
-    reports = {"classification_report": ev.classification_report(conf),
-               "roc_curve": ev.roc_curve(counts), "deciles": deciles}
-    for name, df in reports.items():
-        write_csv(df.coalesce(1), wh.scratch(name))
+    # The report and the decile table have a handful of rows and go to one file each; the
+    # ROC curve has one point per distinct held-out score and is written in parallel.
+    write_csv(ev.classification_report(conf).coalesce(1), wh.scratch("classification_report"))
+    write_csv(deciles.coalesce(1), wh.scratch("deciles"))
+    write_csv(ev.roc_curve(counts), wh.scratch("roc_curve"))
 
     run_id = uuid.uuid4().hex
     published = publish(wh, common.registry(spark, data_dir), params, run_id, test_size,
