@@ -88,9 +88,10 @@ def stale_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     employee and the number of differing columns (NULL equals NULL, NaN counts as NULL)."""
     s = common.with_arrival(common.survey(spark, data_dir), common.uploads(spark, data_dir))
     e = common.employees(spark, data_dir)
-    s = s.join(e.select(F.col("id_funcionario").alias("EmployeeID")), "EmployeeID", "left_semi")
+    # Reduce to one row per employee first (partial aggregation collapses an id that
+    # answers very often inside each task), so the join with silver is one-to-one.
     newest = F.max_by(F.struct(*SURVEY_COLUMNS[1:]), common.arrival_key())
-    last = (s.groupBy("EmployeeID")
+    last = (s.where(F.col("EmployeeID").isNotNull()).groupBy("EmployeeID")
             .agg(newest.alias("_new"), F.count(F.lit(1)).alias("lines")))
     j = last.join(e, last["EmployeeID"] == e["id_funcionario"])
     types = dict(e.dtypes)
