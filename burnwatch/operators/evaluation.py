@@ -18,6 +18,7 @@ from burnwatch.session import materialize
 from burnwatch.operators.ordering import numbered, running_totals
 from burnwatch.operators.quantiles import (DECILE_PROBS, exact_quantiles, quantile_bin,
                                            risk_decile)
+from burnwatch.operators.skew import split_join
 
 
 # -- evaluation rows ------------------------------------------------------------------------
@@ -30,11 +31,13 @@ def labels_of(employees: DataFrame) -> DataFrame:
 
 def evaluation_rows(predictions: DataFrame, employees: DataFrame) -> DataFrame:
     """Logged predictions with a probability, joined to their employee's stored label:
-    id_pred, id_funcionario, predicted_at, score, label. Every prediction counts."""
-    return (predictions.where(F.col("probability").isNotNull())
+    id_pred, id_funcionario, predicted_at, score, label. Every prediction counts. An
+    employee holding a large share of all predictions is joined through a bounded
+    broadcast of the hot employees' labels (:func:`burnwatch.operators.skew.split_join`)."""
+    rows = (predictions.where(F.col("probability").isNotNull())
             .select("id_pred", "id_funcionario", "predicted_at",
-                    F.col("probability").alias("score"))
-            .join(labels_of(employees), "id_funcionario"))
+                    F.col("probability").alias("score")))
+    return split_join(rows, labels_of(employees), "id_funcionario")
 
 
 def score_counts(predictions: DataFrame, employees: DataFrame, by: list = ()) -> DataFrame:

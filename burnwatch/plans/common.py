@@ -38,12 +38,13 @@ def with_arrival(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Survey lines with ``_modified_at``, the modification time of their export.
 
     Arrival order is (_modified_at, source_file, line_no). The listing has one row per
-    object; the optimizer broadcasts it when it is small, otherwise the join shuffles and
-    adaptive execution splits a file holding a large share of all lines.
+    object; an export holding a large share of all lines is joined through a bounded
+    broadcast of its listing row, the rest through an ordinary join.
     """
+    from burnwatch.operators.skew import split_join
     times = listing.select(F.col("object_key").alias("source_file"),
                            F.col("modified_at").alias("_modified_at"))
-    return lines.join(times, "source_file", "left").select(*lines.columns, "_modified_at")
+    return split_join(lines, times, "source_file", "left").select(*lines.columns, "_modified_at")
 
 
 def arrival_key() -> F.Column:

@@ -177,3 +177,15 @@ def test_payload_decoding(spark):
                        "HasMentalHealthSupport"}
     assert s0["HasMentalHealthSupport"] == 1 and s0["SleepHours"] == 5
     assert snap[1][0] is None and json.loads(snap[6][0])["HasMentalHealthSupport"] is None
+
+
+def test_split_join_equals_plain_join_with_a_hot_key(spark):
+    from burnwatch.operators.skew import hot_keys, split_join
+    big = spark.createDataFrame([(1, i) for i in range(300)] + [(k, 0) for k in range(2, 50)]
+                                + [(None, 7)], "k long, v int")
+    small = spark.createDataFrame([(k, f"s{k}") for k in range(1, 40)], "k long, s string")
+    assert hot_keys(big, "k", max_hot_keys=10) == [1]
+    for how in ("inner", "left"):
+        got = split_join(big, small, "k", how, max_hot_keys=10)
+        want = big.join(small, "k", how)
+        assert sorted(got.collect(), key=repr) == sorted(want.select(*got.columns).collect(), key=repr)
