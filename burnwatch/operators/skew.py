@@ -11,14 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from burnwatch.session import materialize
+
 MAX_HOT_KEYS = 1000
 
 
 def hot_keys(big: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS) -> list:
     """Keys of ``big`` holding at least 1/max_hot_keys of its rows (at most max_hot_keys
     values, so they can be brought to the driver)."""
-    per_key = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = big.select(F.count(F.lit(1))).first()[0]
+    per_key = materialize(big.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    total = per_key.agg(F.sum("_n")).first()[0]
     if not total:
         return []
     threshold = max(2, -(-total // max_hot_keys))
