@@ -110,3 +110,14 @@ def test_gold_stops_on_empty_silver(spark):
     rows, counts = load_gold(wh, spark.createDataFrame([], SILVER_SCHEMA))
     assert rows is None and counts == {"offered": 0, "inserted": 0}
     assert not wh.exists(GOLD)
+
+
+def test_scale_conf_sizes_partitions():
+    from burnwatch.session import scale_conf
+    small = scale_conf(10 << 20)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = scale_conf(100 << 40)
+    assert big["spark.sql.shuffle.partitions"] == "20000"
+    assert int(big["spark.sql.files.maxPartitionBytes"]) == 256 << 20
+    mid = scale_conf(1 << 40)
+    assert mid["spark.sql.shuffle.partitions"] == str((1 << 40) // (256 << 20))
