@@ -45,7 +45,9 @@ def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
 def build_session(master: str = "local[*]", app: str = "burnwatch",
                   extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings, for scripts and local runs."""
-    b = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    b = (SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+         # Checkpointed aggregates are removed once no DataFrame refers to them any more.
+         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
