@@ -36,10 +36,9 @@ def ingest_bronze(wh: Warehouse, lines: DataFrame) -> int:
     """Append an export's lines unchanged to bronze, creating it from the first load's
     names and widened types. A rerun appends the same lines again."""
     wh.create_inferred(BRONZE, lines)
-    from pyspark.sql import Observation
-    obs = Observation(f"bronze_{uuid.uuid4().hex[:8]}")
-    wh.append(BRONZE, lines, obs)
-    return int(obs.get["rows"])
+    n = lines.count()
+    wh.append(BRONZE, lines)
+    return n
 
 
 def conform_to_silver(bronze_lines: DataFrame, listing: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from burnwatch.functions import ntz_literal, utc_now
 from burnwatch.session import new_workspace
@@ -112,12 +112,9 @@ class Warehouse:
             (F.col(_quote(f.name)) if f.name in present else F.lit(None))
             .cast(f.dataType).alias(f.name) for f in target.fields])
 
-    def append(self, table: str, df: DataFrame, observation: Observation | None = None) -> None:
+    def append(self, table: str, df: DataFrame) -> None:
         """Append ``df`` by column name as one write job (all files or none are committed)."""
-        out = self.aligned(table, df)
-        if observation is not None:
-            out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
-        out.write.insertInto(self.name(table))
+        self.aligned(table, df).write.insertInto(self.name(table))
 
     def insert_if_absent(self, table: str, df: DataFrame, key: list[str],
                          order: list | None = None) -> tuple[DataFrame, dict]:
@@ -141,9 +138,9 @@ class Warehouse:
         staged = self.scratch(f"{table}-insert")
         delta.write.parquet(staged)
         new_rows = self.spark.read.parquet(staged)
-        obs = Observation(f"insert_{uuid.uuid4().hex[:8]}")
-        self.append(table, new_rows, obs)
-        return new_rows, {"offered": offered, "inserted": int(obs.get["rows"])}
+        inserted = new_rows.count()  # answered from the staged files' footers
+        self.append(table, new_rows)
+        return new_rows, {"offered": offered, "inserted": inserted}
 
     # -- run log --------------------------------------------------------------------------
 
