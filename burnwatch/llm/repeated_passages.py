@@ -179,12 +179,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``kept`` (binary, as a cut may fall within a character).
 
     All copies of a passage are removed, overlapping ones included; matches never cross texts.
-    A null text counts as empty. Rows that repeat an id and a text are copies of each other.
+    A null text counts as empty. Equal texts, also in rows that repeat an id, are copies of each
+    other: one of them is searched for all.
     Other columns are ignored.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text).alias("key"),
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("key"),
                         text.alias("text"))
 
     def find(batches):
@@ -193,7 +194,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             rows = [[np.zeros(0, np.int64)] for _ in range(4)]
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 at, lead, spans = anchors(np.frombuffer(value.as_buffer(), np.uint8), hashes)
-                starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
+                # The text as a whole, should it have copies, stands at -1.
+                whole = [(-1, len(value.as_buffer()))]
+                starts, ends = np.array(spans + whole, np.int64).T
                 rows[0].append(np.full(len(at) + len(starts), key))
                 rows[1].append(np.concatenate([at, starts]))
                 rows[2].append(np.concatenate([lead.view(np.int64), starts * 0]))
@@ -204,8 +207,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(batches):
         for batch in batches:
             rows = []
+            done = None
             for key, value, places in zip(batch.column(0).to_pylist(), batch.column(1),
                                           batch.column(2)):
+                if key == done:         # copies of a text follow each other
+                    continue
+                done = key
                 data = value.as_buffer().to_pybytes()
                 rows += [(key, at, data[max(0, at - BEFORE):at][::-1], data[at:at + PASSAGE])
                          for at in places.as_py()]
@@ -217,13 +224,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         table = pa.Table.from_batches(batches, context)
         if not len(table):
             return
+        once = np.unique(np.stack([table.column(c).to_numpy() for c in ("key", "at")]), axis=1,
+                         return_index=True)[1]
+        table = table.take(pa.array(once))
         key, at = table.column("key").to_numpy(), table.column("at").to_numpy()
         before, after = table.column("before").to_pylist(), table.column("after").to_pylist()
         same = repeated_windows(before, after)
         row, first, last = runs(same)
         yield pa.RecordBatch.from_arrays(
             [pa.array(key[row]), pa.array(at[row] - last), pa.array(at[row] - first + PASSAGE),
-             pa.nulls(len(row), pa.int64())], names=["key", "start", "end", "print"])
+             pa.nulls(len(row), pa.int32()), pa.nulls(len(row), pa.binary())],
+            names=["key", "start", "end", "part", "prints"])
         # Suffixes that may have equals in the buckets next to this one.
         leads = [a[:LEADING] for a in after]
         ends = {min(leads), max(leads)}
@@ -241,10 +252,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             row, column = np.nonzero(whole)
             _, once = np.unique(prints[row, column], return_index=True)
             row, column = row[once], column[once]
-            start = at[part[row]] - BEFORE + column
+            cells = np.stack([prints[row, column], key[part[row]],
+                              at[part[row]] - BEFORE + column], axis=1)
+            goes_to = cells[:, 0] % parts
+            cells = cells[np.argsort(goes_to, kind="stable")]
+            used, first = np.unique(np.sort(goes_to), return_index=True)
+            packed = [c.tobytes() for c in np.split(cells, first[1:])]
+            empty = pa.nulls(len(used), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key[part[row]]), pa.array(start), pa.array(start + PASSAGE),
-                 pa.array(prints[row, column])], names=["key", "start", "end", "print"])
+                [empty, empty, empty, pa.array(used, pa.int32()), pa.array(packed, pa.binary())],
+                names=["key", "start", "end", "part", "prints"])
+
+    def meet(group: pa.Table) -> pa.Table:
+        """Spans of passages that have the same fingerprint at different places."""
+        cells = np.frombuffer(b"".join(group.column("prints").to_pylist()), np.int64)
+        # The same passage may come from two of its anchors.
+        cells = np.unique(cells.reshape(-1, 3), axis=0)
+        same = np.diff(cells[:, 0]) == 0
+        found = cells[np.append(same, False) | np.append(False, same)]
+        return pa.table({"key": found[:, 1], "start": found[:, 2], "end": found[:, 2] + PASSAGE})
 
     def remove(batches):
         for batch in batches:
@@ -265,26 +291,31 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                  pa.array(c, pa.int64()), pa.array(digest, pa.string()),
                  *[pa.array(kept, pa.binary())] * with_text], names=names)
 
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     context = pa.schema([("key", pa.int64()), ("at", pa.int64()), ("before", pa.binary()),
                          ("after", pa.binary())])
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept"] * with_text]
     found = materialize(texts.select("key", "text").mapInArrow(
         find, "key long, at long, lead long, until long"))
-    suffixes = found.where("until = 0").select("key", "at", "lead")
-    repeated = suffixes.groupBy("lead").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    suffixes = found.where("until = 0 and at >= 0").select("key", "at", "lead")
+    place = F.xxhash64("key", "at")
+    repeated = suffixes.groupBy("lead").agg(F.min(place).alias("one"), F.max(place).alias(
+        "other")).where("one != other")
     places = suffixes.join(repeated, "lead", "left_semi").groupBy("key").agg(
         F.collect_set("at").alias("places"))
     contexts = texts.select("key", "text").join(places, "key").mapInArrow(
         cut, "key long, at long, before binary, after binary")
     # The second column spreads suffixes with the same leading bytes over several buckets.
     buckets = contexts.repartitionByRange(F.substring("after", 1, LEADING), F.xxhash64("key", "at"))
-    matches = materialize(buckets.mapInArrow(match, "key long, start long, end long, print long"))
-    # The same passage may come from two of its anchors; only different ones are copies.
-    across = (matches.where("print is not null").groupBy("print")
-              .agg(F.collect_set(F.struct("key", "start", "end")).alias("spans"))
-              .where(F.size("spans") > 1).select(F.inline("spans")))
-    spans = (matches.where("print is null").select("key", "start", "end").union(across)
-             .union(found.where("until > 0").select("key", "at", "until"))
+    matches = materialize(buckets.mapInArrow(
+        match, "key long, start long, end long, part int, prints binary"))
+    across = matches.where("part is not null").select("part", "prints").groupBy(
+        "part").applyInArrow(meet, "key long, start long, end long")
+    copies = (found.where(F.col("at") == -1).groupBy("key", "until").agg(
+        F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) & (F.col("until") >= PASSAGE)))
+    spans = (matches.where("part is null").select("key", "start", "end").union(across)
+             .union(found.where("until > 0 and at >= 0").select("key", "at", "until"))
+             .union(copies.select("key", F.lit(0).cast("long"), "until"))
              .groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     schema = (f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
               + ", kept binary" * with_text)
