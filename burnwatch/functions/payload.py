@@ -22,6 +22,10 @@ FEATURE_FIELDS = [
 ]
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+LAST_ITEM = "end of payload"
+
+
 def payload_text(payload: Column) -> Column:
     """Payload bytes as text, invalid UTF-8 sequences replaced by U+FFFD."""
     return F.make_valid_utf8(payload.cast("string"))
@@ -33,7 +37,12 @@ def utf8_ok(payload: Column) -> Column:
 
 def payload_json(payload: Column) -> Column:
     """The payload parsed as a VARIANT; SQL NULL when it is not UTF-8 JSON."""
-    return F.when(utf8_ok(payload), F.try_parse_json(payload.cast("string")))
+    # The parser stops after the first complete value and ignores what follows, so the payload
+    # is parsed as the first item of a list whose last item must follow it.
+    items = F.try_parse_json(F.concat(F.lit("["), payload.cast("string"), F.lit(f',"{LAST_ITEM}"]')))
+    complete = ((F.try_variant_get(items, "$[1]", "string") == LAST_ITEM)
+                & F.try_variant_get(items, "$[2]", "variant").isNull())
+    return F.when(utf8_ok(payload) & complete, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def is_object(v: Column, text: Column | None = None) -> Column:
@@ -61,9 +70,10 @@ def as_text(x: Column) -> Column:
 
 
 def as_number(x: Column) -> Column:
-    """A JSON number, or text holding a number after trimming; NULL otherwise (the cast
-    itself ignores surrounding white space)."""
-    return as_text(x).try_cast("double")
+    """A JSON number, or text holding a number after trimming; NULL otherwise. The cast alone
+    would also take text such as ``NaN`` or ``40d``."""
+    text = as_text(x)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def as_integral(x: Column) -> Column:

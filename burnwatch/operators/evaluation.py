@@ -75,8 +75,8 @@ def roc_auc(counts: DataFrame, by: list[str] = ()) -> DataFrame:
     cum = running_totals(counts, "score", {"_cneg": "neg"}, partition=by)
     pairs = F.col("pos").cast("double") * (
         (F.col("_cneg") - F.col("neg")).cast("double") + F.col("neg").cast("double") / 2)
-    agg = cum.groupBy(*by).agg(F.sum("pos").cast("bigint").alias("positives"),
-                               F.sum("neg").cast("bigint").alias("negatives"),
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    agg = cum.groupBy(*by).agg(total("pos").alias("positives"), total("neg").alias("negatives"),
                                F.sum(pairs).alias("_good"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_good") / (F.col("positives").cast("double")

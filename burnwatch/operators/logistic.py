@@ -25,7 +25,7 @@ def fit_penalised_logistic(rows: DataFrame, features: str = "features", label: s
                            ) -> tuple[list[float], float]:
     """Fit on ``rows`` (array<double> features, 0/1 label). Returns (weights, intercept)."""
     compact = rows.groupBy(features, label).agg(F.count(F.lit(1)).alias("_n"))
-    total = compact.agg(F.sum("_n")).first()[0]
+    total, n_distinct = compact.agg(F.sum("_n"), F.count(F.lit(1))).first()
     if not total:
         raise ValueError("no rows to fit")
     with_one = F.concat(F.col(features), F.array(F.lit(1.0)))
@@ -39,7 +39,7 @@ def fit_penalised_logistic(rows: DataFrame, features: str = "features", label: s
                            (F.lit(1.0) - F.col(label).cast("double")).alias("_y"),
                            (F.col("_n") - F.col("_k")).cast("double").alias("_w"))
     # The reduced table is small: a few partitions keep each L-BFGS pass to a few tasks.
-    parts = max(1, min(rows.sparkSession.sparkContext.defaultParallelism, int(total) // 50_000 + 1))
+    parts = n_distinct // 50_000 + 1
     data = keep.unionByName(mirror).where(F.col("_w") > 0).select(
         array_to_vector("_x").alias("_v"), "_y", "_w").coalesce(parts)
     lr = LogisticRegression(featuresCol="_v", labelCol="_y", weightCol="_w",

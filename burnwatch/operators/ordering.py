@@ -11,17 +11,18 @@ plain window for any number of ranges.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, functions as F
 
 BUCKET = "_range"
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 4096
 
 
 def range_count(n_rows: int, rows_per_range: int = ROWS_PER_RANGE) -> int:
-    return max(1, min(MAX_RANGES, math.ceil(n_rows / max(1, rows_per_range))))
+    return max(1, math.ceil(n_rows / max(1, rows_per_range)))
 
 
 def with_ranges(df: DataFrame, order_col: str, n_ranges: int) -> DataFrame:
@@ -70,7 +71,11 @@ def running_totals(df: DataFrame, order: str, sums: dict[str, str], partition: l
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = b.select("*", *[F.sum(F.col(src)).over(w).alias(f"_in_{out}")
                             for out, src in vals.items()])
-    joined = inner.join(offsets, on=[*partition, BUCKET], how="inner")
+    # Groups may be NULL, so keys are compared null-safely.
+    keys = [*partition, BUCKET]
+    offsets = offsets.withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys))
+    joined = inner.join(offsets, same).drop(*(f"_k_{k}" for k in keys))
     outs = {out: F.col(f"_in_{out}") + F.col(f"_o_{out}") for out in vals}
     res = joined.withColumns(outs)
     drop = [BUCKET] + [f"_in_{o}" for o in vals] + [f"_o_{o}" for o in vals]

@@ -10,6 +10,7 @@ ranks reach the driver. No task ever holds the whole column, unlike ``percentile
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -57,9 +58,9 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float],
         return None
     need = {}
     for p in probs:
-        pos = p * (n - 1)
-        lo = min(int(math.floor(pos)), n - 1)
-        hi = min(int(math.ceil(pos)), n - 1)
+        # As a fraction, 0.7 * 90 is exactly 63; a floating-point product falls just below.
+        pos = Fraction(p).limit_denominator(1_000_000) * (n - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
         need[p] = (pos, lo, hi)
     stats = order_statistics(df, col, [r for _, lo, hi in need.values() for r in (lo, hi)],
                              weight)
@@ -67,7 +68,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float],
     for p in probs:
         pos, lo, hi = need[p]
         a, b = stats[lo], stats[hi]
-        out.append(a if lo == hi or a == b else a + (b - a) * (pos - lo))
+        out.append(a if lo == hi or a == b else a + (b - a) * float(pos - lo))
     return out
 
 

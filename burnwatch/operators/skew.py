@@ -24,8 +24,7 @@ def hot_keys(big: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS) -> list
     if not total:
         return []
     threshold = max(2, -(-total // max_hot_keys))
-    rows = per_key.where((F.col("_n") >= threshold) & F.col(key).isNotNull()).limit(
-        max_hot_keys).collect()
+    rows = per_key.where((F.col("_n") >= threshold) & F.col(key).isNotNull()).collect()
     return [r[key] for r in rows]
 
 

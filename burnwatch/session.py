@@ -24,15 +24,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20,
-               max_partitions: int = 20_000) -> dict:
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict:
     """Settings sized for an input of ``input_bytes``: enough initial shuffle partitions
     that each holds about ``target_partition_bytes`` (adaptive execution coalesces the
     small ones at run time), scan splits of the same size, and skew-split thresholds tied
-    to it, so partitions fit executor memory and spill stays bounded. The partition count
-    is capped, since map outputs times reducers grows the shuffle's bookkeeping; shuffled
-    data is usually far smaller than the input after pruning and partial aggregation."""
-    parts = min(max_partitions, max(200, -(-int(input_bytes) // int(target_partition_bytes))))
+    to it, so partitions fit executor memory and spill stays bounded. Pass the bytes that are
+    expected to be shuffled, usually far fewer than are read, to keep partitions few."""
+    parts = max(200, -(-int(input_bytes) // int(target_partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(parts),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 # Options that make a CSV round trip exact: RFC 4180 quote doubling, no trimming of
 # surrounding blanks, microsecond timestamps, and NULL written as \N so that it stays
@@ -36,7 +37,7 @@ def readable(df_factory) -> DataFrame | None:
         df = df_factory()
         df.schema  # resolves the source
         return df
-    except (AnalysisException, FileNotFoundError, OSError):
+    except (PySparkException, Py4JJavaError, OSError):
         return None
 
 

@@ -117,7 +117,7 @@ def test_scale_conf_sizes_partitions():
     small = scale_conf(10 << 20)
     assert small["spark.sql.shuffle.partitions"] == "200"
     big = scale_conf(100 << 40)
-    assert big["spark.sql.shuffle.partitions"] == "20000"
+    assert big["spark.sql.shuffle.partitions"] == str((100 << 40) // (256 << 20))
     assert int(big["spark.sql.files.maxPartitionBytes"]) == 256 << 20
     mid = scale_conf(1 << 40)
     assert mid["spark.sql.shuffle.partitions"] == str((1 << 40) // (256 << 20))
