@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from burnwatch.llm.words import letters, ngrams, sampled_texts, word_hashes_of
+from burnwatch.llm.words import fit_on, letters, ngrams, word_hashes_of
 
 UNKNOWN = "und"
 NGRAMS = (2, 3, 4)              # those that hold a blank are a word's first or last letters
@@ -189,9 +189,8 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = known.select(id_col, lang_col).orderBy(
         F.xxhash64(id_col, F.lit(5)), id_col, lang_col).limit(SAMPLE).collect()
     languages = {r[0]: r[1] for r in rows}
-    texts = sampled_texts(known, list(languages), id_col, text_col)
     model = docs.sparkSession.sparkContext.broadcast(
-        fit([t for _, t in texts], [languages[i] for i, _ in texts]))
+        fit_on(known, languages, id_col, text_col, fit))
 
     def run(batches):
         for batch in batches:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from burnwatch.llm.words import letters, ngrams, sampled_texts
+from burnwatch.llm.words import fit_on, letters, ngrams
 
 NGRAMS = (3, 4, 5)
 PASSAGE = 24                    # characters in a passage
@@ -36,15 +36,12 @@ def passage_sums(values: np.ndarray) -> np.ndarray:
 def blocks_of(texts: list[str], labels: list[int]) -> list[dict]:
     """Texts laid end to end in blocks of about a million characters, as n-gram buckets. The
     blanks between texts end every n-gram."""
-    blocks, codes, known = [], [], []
-    for text, label in zip(texts, labels):
+    out, codes, known = [], [], []
+    for i, (text, label) in enumerate(zip(texts, labels), 1):
         codes.append(letters(text))
         known.append(label)
-        if sum(map(len, codes)) >= BLOCK:
-            blocks.append((codes, known))
-            codes, known = [], []
-    out = []
-    for codes, known in [*blocks, (codes, known)] if codes else blocks:
+        if sum(map(len, codes)) < BLOCK and i < len(texts):
+            continue
         starts = np.concatenate([[0], np.cumsum([len(c) for c in codes])])
         joined = np.concatenate(codes)
         grams = [ngrams(joined, n, BUCKETS) for n in NGRAMS]
@@ -55,6 +52,7 @@ def blocks_of(texts: list[str], labels: list[int]) -> list[dict]:
             # Passages of a text end within it; a short text is one passage.
             "firsts": starts[:-1], "lasts": np.maximum(starts[:-1] + 1, starts[1:] - PASSAGE + 1),
         })
+        codes, known = [], []
     return out
 
 
@@ -120,19 +118,17 @@ def score(text: str, model: dict) -> float:
     return float(1 / (1 + np.exp(-best - model["bias"])))
 
 
-def sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
-           allowed) -> tuple[list[str], list[int]]:
-    """Labelled texts to learn from, chosen by a hash of the id: at most ``TOXIC_SAMPLE``
-    toxic and ``CLEAN_SAMPLE`` clean ones."""
-    known = labels.where(F.col("toxic").isin(0, 1)).select(
+def learn(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, allowed) -> dict:
+    """A model of labelled texts, chosen by a hash of the id: at most ``TOXIC_SAMPLE`` toxic
+    and ``CLEAN_SAMPLE`` clean ones."""
+    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select(
         F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic")).where(
         allowed("_id"))
     order = F.xxhash64("_id", F.lit(3))
     chosen = {r["_id"]: r["toxic"] for toxic, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))
               for r in known.where(F.col("toxic") == toxic).orderBy(order, "_id").limit(
                   most).collect()}
-    rows = sampled_texts(docs, list(chosen), id_col, text_col)
-    return [text for _, text in rows], [chosen[i] for i, _ in rows]
+    return fit_on(docs, chosen, id_col, text_col, fit)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
@@ -145,7 +141,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     rows give repeated results; other columns are ignored.
     """
     model = docs.sparkSession.sparkContext.broadcast(
-        fit(*sample(docs, labels, id_col, text_col, allowed)))
+        learn(docs, labels, id_col, text_col, allowed))
 
     def run(batches):
         for batch in batches:
@@ -163,7 +159,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, least: float, id_col: str = "
     """The rows of ``docs``, all columns unchanged, whose text scores below ``least``. Null and
     empty texts stay as long as an empty passage does."""
     model = docs.sparkSession.sparkContext.broadcast(
-        fit(*sample(docs, labels, id_col, text_col, lambda _: F.lit(True))))
+        learn(docs, labels, id_col, text_col, lambda _: F.lit(True)))
     place = docs.columns.index(text_col)
 
     def run(batches):

@@ -1,8 +1,11 @@
-"""Characters, words and shingles of a text as numpy arrays, and texts to fit models on."""
+"""Characters, words and shingles of a text as numpy arrays, and models fitted on a few texts."""
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 SHINGLE = 5                                 # words in a shingle
@@ -83,8 +86,18 @@ def shingles(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
     return out
 
 
-def sampled_texts(docs: DataFrame, ids: list, id_col: str, text_col: str) -> list[tuple]:
-    """(id, text) of the documents with the given, few ids, in order; a null text is empty."""
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.where(F.col(id_col).isin(ids)).select(id_col, text).collect()
-    return sorted((r[0], r[1]) for r in rows)
+def fit_on(docs: DataFrame, labels: dict, id_col: str, text_col: str, fit):
+    """``fit(texts, labels)`` over the documents whose ids ``labels`` gives, in order of id; a
+    null text is empty. The few texts meet in one task, so training costs no memory where the
+    job was started."""
+    def run(batches):
+        rows = sorted((i, t or "") for batch in batches
+                      for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        model = fit([t for _, t in rows], [labels[i] for i, _ in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())],
+                                         names=["model"])
+
+    rows = docs.where(F.col(id_col).isin(list(labels))).select(
+        id_col, F.col(text_col).cast("string")).repartition(1)
+    found = rows.mapInArrow(run, "model binary").collect() if labels else []
+    return pickle.loads(found[0]["model"]) if found else fit([], [])
