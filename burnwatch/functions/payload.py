@@ -12,16 +12,6 @@ from pyspark.sql import Column, functions as F
 
 from burnwatch.functions.flags import normalize_flag, strip_blanks
 
-# Feature name pairs: (output, model name, conformed name).
-FEATURE_FIELDS = [
-    ("hours", "WorkHoursPerWeek", "horas_trabalhadas_semana"),
-    ("sleep", "SleepHours", "horas_sono"),
-    ("gender", "Gender", "genero"),
-    ("commute", "CommuteTime", "tempo_deslocamento"),
-    ("support", "HasMentalHealthSupport", "possui_apoio_saude_mental"),
-]
-
-
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 LAST_ITEM = "end of payload"
 
@@ -99,7 +89,9 @@ _FIELDS = {  # picked value (model name first) -> source keys
 def with_parsed(messages, payload: str = "payload"):
     """Adds the parsed payload (VARIANT), its validity and the picked feature values as
     columns, in two projections, so that each row is parsed once, the object test runs
-    once and every feature below reads the same picked value."""
+    once and every feature below reads the same picked value. Of a repeated key the last value
+    counts, which is a setting of the session."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = messages.withColumn(PARSED, payload_json(F.col(payload)))
     v = F.col(PARSED)
     return parsed.withColumns({VALID: is_object(v, F.col(payload).cast("string")),

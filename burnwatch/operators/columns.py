@@ -107,6 +107,10 @@ class NullKeyError(ValueError):
     """A keyed load met a NULL key; nothing was written."""
 
 
+class RepeatedKeyError(ValueError):
+    """An append met a key twice; nothing was written."""
+
+
 class GuardError(ValueError):
     """Input does not allow the stage to run."""
 

@@ -120,7 +120,7 @@ def fit_feature_space(prepared: DataFrame) -> FeatureSpace:
                      F.stddev_pop(F.col(HOURS).cast("double")).alias("s"),
                      *[F.collect_set(f).alias(f) for f in CATEGORICAL]).first()
     vocab = {f: sorted((v for v in r[f] if v is not None), key=_sort_key) for f in CATEGORICAL}
-    return FeatureSpace(float(r["m"]), float(r["s"] or 0.0), vocab)
+    return FeatureSpace(float(r["m"] or 0.0), float(r["s"] or 0.0), vocab)
 
 
 def standard_scaled(prepared: DataFrame) -> DataFrame:
@@ -129,5 +129,5 @@ def standard_scaled(prepared: DataFrame) -> DataFrame:
                      F.stddev_pop(F.col(HOURS).cast("double")).alias("s")).first()
     sd = float(r["s"] or 0.0) or 1.0
     return prepared.select("id_funcionario", F.col(HOURS).alias("hours"),
-                           ((F.col(HOURS).cast("double") - F.lit(float(r["m"]))) / F.lit(sd))
+                           ((F.col(HOURS).cast("double") - F.lit(float(r["m"] or 0.0))) / F.lit(sd))
                            .alias("scaled"))

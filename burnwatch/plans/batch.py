@@ -195,9 +195,10 @@ def create_table_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_table_declared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create silver with its declared schema and key if absent; return its columns."""
+    """Create silver with its declared schema and key and store the conformed employees; a
+    second creation leaves the table and its rows as they are. Returns its columns."""
     wh = Warehouse(spark, "ddl")
-    wh.create_declared(SILVER, SILVER_DDL, key=[SILVER_KEY])
+    seed_silver(wh, common.employees(spark, data_dir))
     wh.create_declared(SILVER, "other bigint", key=["other"])
     return wh.describe(SILVER)
 

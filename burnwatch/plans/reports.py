@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from burnwatch.functions.bands import nan_to_null
 from burnwatch.operators.evaluation import roc_auc, score_counts
 from burnwatch.operators.features import prepare_with_median
+from burnwatch.operators.skew import split_join
 from burnwatch.plans import common
+from burnwatch.sources.tables import read_table
 from burnwatch.specs import LABEL, SILVER_COLUMNS, SLEEP, SURVEY_COLUMNS
 
 
@@ -83,6 +85,42 @@ def monthly_logged_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_auc(counts, by=["month"])
 
 
+def retraining_trigger(spark: SparkSession, data_dir: str, max_drop: float = 0.05) -> DataFrame:
+    """Monthly ROC area of each model version's logged scores beside that of its first month
+    that has one; ``retrain`` once it has dropped by more than ``max_drop``."""
+    versions = read_table(spark, data_dir, "prediction_versions").where("model_version IS NOT NULL")
+    scored = (common.predictions(spark, data_dir).where(~F.isnan("probability"))
+              .join(versions.select("id_pred", "model_name", "model_version"), "id_pred")
+              .withColumn("month", F.trunc("predicted_at", "month")))
+    by = ["model_name", "model_version", "month"]
+    labelled = common.employees(spark, data_dir).where(F.col("risco_burnout").isin(0, 1))
+    months = roc_auc(score_counts(scored, labelled, by=by), by=by)
+    version = (Window.partitionBy("model_name", "model_version").orderBy("month")
+               .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    drop = F.round(F.col("baseline_auc") - F.col("auc"), 9)
+    return (months.withColumn("baseline_auc", F.first("auc", ignorenulls=True).over(version))
+            .withColumn("retrain", F.coalesce(drop > max_drop, F.lit(False))))
+
+
+def current_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whose newest prediction is at risk: since when without interruption, and on
+    how many predictions that rests. Failed predictions interrupt nothing."""
+    logged = (common.predictions(spark, data_dir)
+              .where(F.col("id_funcionario").isNotNull() & F.col("prediction").isNotNull())
+              .select("id_funcionario", "prediction", "probability",
+                      F.struct("predicted_at", "id_pred").alias("place")))
+    ends = logged.groupBy("id_funcionario").agg(
+        F.max_by("prediction", "place").alias("newest"),
+        F.max(F.when(F.col("prediction") != 1, F.col("place"))).alias("cleared"))
+    alerts = ends.where("newest = 1").select("id_funcionario", "cleared")
+    run = split_join(logged, alerts, "id_funcionario").where("cleared IS NULL OR place > cleared")
+    return run.groupBy("id_funcionario").agg(
+        F.min("place")["predicted_at"].alias("at_risk_since"),
+        F.max("place")["predicted_at"].alias("last_predicted_at"),
+        F.max_by("probability", "place").alias("last_probability"),
+        F.count(F.lit(1)).alias("warnings"))
+
+
 def stale_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored employees whose newest survey line differs from their silver row: lines per
     employee and the number of differing columns (NULL equals NULL, NaN counts as NULL)."""
@@ -286,6 +324,40 @@ SELECT month, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS
 FROM r GROUP BY month
 """
 
+# Monthly ROC area per model version against the version's first one.
+RETRAINING_TRIGGER_SQL = """
+WITH ev AS (
+  SELECT v.model_name, v.model_version, date_trunc('month', p.predicted_at)::DATE AS month,
+         p.probability AS score, e.risco_burnout AS label
+  FROM prediction_log p JOIN prediction_versions v USING (id_pred)
+  JOIN conformed_employees e USING (id_funcionario)
+  WHERE NOT isnan(p.probability) AND v.model_version IS NOT NULL AND e.risco_burnout IN (0, 1)),
+c AS (SELECT model_name, model_version, month, score, count(*) FILTER (WHERE label = 1) AS pos,
+             count(*) FILTER (WHERE label = 0) AS neg FROM ev GROUP BY ALL),
+r AS (SELECT *, sum(neg) OVER (PARTITION BY model_name, model_version, month ORDER BY score
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below FROM c),
+m AS (SELECT model_name, model_version, month, CAST(sum(pos) AS BIGINT) AS positives,
+             CAST(sum(neg) AS BIGINT) AS negatives,
+             CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                  THEN sum(pos * (coalesce(below, 0) + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+      FROM r GROUP BY ALL),
+b AS (SELECT model_name, model_version, arg_min(auc, month) FILTER (WHERE auc IS NOT NULL) AS baseline_auc
+      FROM m GROUP BY ALL)
+SELECT m.*, b.baseline_auc, coalesce(round(b.baseline_auc - m.auc, 9) > 0.05, false) AS retrain
+FROM m JOIN b ON m.model_version = b.model_version AND m.model_name IS NOT DISTINCT FROM b.model_name
+"""
+
+# Unbroken series of at-risk predictions up to each employee's newest one.
+CURRENT_RISK_ALERTS_SQL = """
+WITH p AS (
+  SELECT *, sum(CASE WHEN prediction <> 1 THEN 1 ELSE 0 END) OVER (
+              PARTITION BY id_funcionario ORDER BY predicted_at DESC, id_pred DESC) AS later_clear
+  FROM prediction_log WHERE id_funcionario IS NOT NULL AND prediction IS NOT NULL)
+SELECT id_funcionario, min(predicted_at) AS at_risk_since, max(predicted_at) AS last_predicted_at,
+       arg_max(probability, (predicted_at, id_pred)) AS last_probability, count(*) AS warnings
+FROM p WHERE later_clear = 0 GROUP BY id_funcionario
+"""
+
 # Employees whose newest survey line differs from silver.
 STALE_SILVER_ROWS_SQL = """
 WITH s AS (SELECT r.*, u.modified_at FROM survey_responses r

@@ -185,10 +185,6 @@ def row_snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:
                                            pl.snapshot_json().alias("snapshot"))
 
 
-# Batch time used when the job is replayed or checked: 2026-12-01 00:00:00 UTC.
-CHECK_BATCH_TIME = dt.datetime(2026, 12, 1, 0, 0, 0)
-
-
 def batch_time(at: dt.datetime | None = None) -> Column:
     """One zone-less UTC time for a whole batch (the current time unless given), fixed on
     the driver so that every row and every retried task sees the same value."""
@@ -201,7 +197,7 @@ def output_name(at: dt.datetime) -> str:
 
 
 def stamp_batch_time(spark: SparkSession, data_dir: str,
-                     at: dt.datetime = CHECK_BATCH_TIME) -> DataFrame:
+                     at: dt.datetime | None = None) -> DataFrame:
     """Every message of a batch stamped with one batch time and the batch output name."""
     at = at or utc_now()
     return common.topic(spark, data_dir).select("message_id", "redelivery_count",
@@ -260,7 +256,8 @@ def prediction_rows(scored: DataFrame, at: dt.datetime | None, stored_max: int,
                            "raw_features", batch_time(at).alias("predicted_at"))
 
 
-def save_predictions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_predictions_batch(spark: SparkSession, data_dir: str,
+                           at: dt.datetime | None = None) -> DataFrame:
     """Append every message, scored by the newest model, to a copy of the stored
     prediction table under new ids, as one batch; a replay of the batch replaces its first
     attempt instead of adding to it. Returns the whole table."""
@@ -268,7 +265,7 @@ def save_predictions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     params = latest_model(common.registry(spark, data_dir))
     table = PredictionTable.seeded(spark, common.predictions(spark, data_dir), "save")
     scored = score_messages(common.topic(spark, data_dir), params)
-    table.write_batch(scored, batch_id=1, at=CHECK_BATCH_TIME)
+    table.write_batch(scored, batch_id=1, at=at)
     return table.read()
 
 

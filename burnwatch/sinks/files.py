@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from burnwatch.sources.files import CSV_OPTIONS
+from burnwatch.sources.files import CSV_OPTIONS, map_text
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """A folder of CSV parts with a header and no index column; the options make text with
     commas, quotes, accents or surrounding blanks, NULL vs empty text, and microsecond
     timestamps survive a read with the same options."""
+    # Text that reads like the NULL marker gets one more backslash, which scan_csv takes off.
+    df = map_text(df, r"^(\\+N)\z", r"\\$1")
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 

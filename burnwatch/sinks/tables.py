@@ -69,7 +69,8 @@ class Warehouse:
     def create_declared(self, table: str, ddl: str, key: list[str] | None = None) -> bool:
         """Create ``table`` from a declared schema if absent. Returns True when created.
 
-        The key is recorded as a table property and enforced by :meth:`insert_if_absent`.
+        The key is recorded as a table property and enforced by :meth:`append` and
+        :meth:`insert_if_absent`.
         """
         if self.exists(table):
             return False
@@ -113,8 +114,23 @@ class Warehouse:
             .cast(f.dataType).alias(f.name) for f in target.fields])
 
     def append(self, table: str, df: DataFrame) -> None:
-        """Append ``df`` by column name as one write job (all files or none are committed)."""
-        self.aligned(table, df).write.insertInto(self.name(table))
+        """Append ``df`` by column name as one write job (all files or none are committed).
+
+        A keyed table takes no row whose key is NULL, repeated or already stored: the load is
+        then rejected before anything is written.
+        """
+        from burnwatch.operators.columns import RepeatedKeyError, require_key
+
+        rows, key = self.aligned(table, df), self.key_of(table)
+        if key:
+            require_key(rows, key)
+            keys = rows.select(*key).union(self.read(table).select(*key))
+            if not keys.groupBy(*key).count().where("count > 1").isEmpty():
+                raise RepeatedKeyError(f"repeated {key}; load into {table} rejected")
+        self._insert(table, rows)
+
+    def _insert(self, table: str, rows: DataFrame) -> None:
+        rows.write.insertInto(self.name(table))
 
     def insert_if_absent(self, table: str, df: DataFrame, key: list[str],
                          order: list | None = None) -> tuple[DataFrame, dict]:
@@ -139,7 +155,7 @@ class Warehouse:
         delta.write.parquet(staged)
         new_rows = self.spark.read.parquet(staged)
         inserted = new_rows.count()  # answered from the staged files' footers
-        self.append(table, new_rows)
+        self._insert(table, self.aligned(table, new_rows))
         return new_rows, {"offered": offered, "inserted": inserted}
 
     # -- run log --------------------------------------------------------------------------

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructType
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
@@ -23,12 +23,20 @@ CSV_OPTIONS = {
 }
 
 
+def map_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """``df`` with ``pattern`` replaced in every text column."""
+    quoted = {f.name: F.col("`" + f.name.replace("`", "``") + "`") for f in df.schema.fields}
+    return df.select([F.regexp_replace(quoted[f.name], pattern, replacement).alias(f.name)
+                      if isinstance(f.dataType, StringType) else quoted[f.name]
+                      for f in df.schema.fields])
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """One CSV export (file or folder) with its header; types inferred unless ``schema``
     is given. Multi-line quoted fields are allowed."""
     r = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
     r = r.schema(schema) if schema is not None else r.option("inferSchema", "true")
-    return r.csv(path)
+    return map_text(r.csv(path), r"^\\(\\+N)\z", "$1")
 
 
 def readable(df_factory) -> DataFrame | None:
@@ -56,6 +64,5 @@ def scan_with_fallback(spark: SparkSession, sources, schema: StructType) -> Data
 def scan_jsonl_tolerant(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines as (``line`` text, ``value`` VARIANT); a line that is not JSON keeps its
     text with a NULL value, so no line is lost."""
-    from pyspark.sql import functions as F
     t = spark.read.text(path).withColumnRenamed("value", "line")
     return t.select("line", F.try_parse_json("line").alias("value"))

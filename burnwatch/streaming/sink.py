@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from burnwatch.functions import utc_now
 from burnwatch.session import new_workspace
-from burnwatch.specs import PREDICTION_COLUMNS
+from burnwatch.specs import PREDICTION_COLUMNS, PREDICTION_DDL
 
 BASE_BATCH = -1
 
@@ -31,9 +31,7 @@ class PredictionTable:
         """A new table in a fresh folder of the work area, holding ``stored`` rows."""
         path = os.path.join(new_workspace(spark, label), "predictions")
         table = cls(spark, path)
-        base = stored if stored is not None else spark.createDataFrame(
-            [], "id_pred bigint, id_funcionario bigint, prediction int, probability double, "
-                "raw_features string, predicted_at timestamp_ntz")
+        base = stored if stored is not None else spark.createDataFrame([], PREDICTION_DDL)
         table._write(base.select(*PREDICTION_COLUMNS), BASE_BATCH)
         return table
 
@@ -48,17 +46,18 @@ class PredictionTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.path))
         if max_id is None:
-            max_id = (self.spark.read.parquet(self.path).where(F.col("batch") == batch_id)
+            max_id = (self.read_batches().where(F.col("batch") == batch_id)
                       .agg(F.max("id_pred")).first()[0])
         (self.spark.createDataFrame([(max_id, batch_id)], "max_id bigint, batch bigint")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self._ids_path))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*PREDICTION_COLUMNS)
+        return self.read_batches().select(*PREDICTION_COLUMNS)
 
     def read_batches(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        # The declared schema also reads a table that has no rows, and so no files, yet.
+        return self.spark.read.schema(PREDICTION_DDL + ", batch bigint").parquet(self.path)
 
     def max_id_before(self, batch_id: int) -> int:
         r = (self.spark.read.parquet(self._ids_path).where(F.col("batch") < batch_id)

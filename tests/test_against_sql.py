@@ -1,5 +1,8 @@
 """Every job whose result SQL can state exactly, against that SQL run in DuckDB."""
 
+from datetime import datetime
+from functools import partial
+
 import pytest
 
 from burnwatch.plans import batch, conform, evaluation, reports, scoring, training
@@ -14,6 +17,8 @@ PAIRS = {
     "employee_risk_view": (reports.employee_risk_view, reports.EMPLOYEE_RISK_VIEW_SQL),
     "prediction_daily_trend": (reports.prediction_daily_trend, reports.PREDICTION_DAILY_TREND_SQL),
     "monthly_logged_auc": (reports.monthly_logged_auc, reports.MONTHLY_LOGGED_AUC_SQL),
+    "retraining_trigger": (reports.retraining_trigger, reports.RETRAINING_TRIGGER_SQL),
+    "current_risk_alerts": (reports.current_risk_alerts, reports.CURRENT_RISK_ALERTS_SQL),
     "stale_silver_rows": (reports.stale_silver_rows, reports.STALE_SILVER_ROWS_SQL),
     "reupload_duplicates": (reports.reupload_duplicates, reports.REUPLOAD_DUPLICATES_SQL),
     "roc_auc": (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
@@ -44,7 +49,8 @@ PAIRS = {
     "survey_risk_deciles": (scoring.survey_risk_deciles, scoring.SURVEY_RISK_DECILES_SQL),
     "dedupe_redelivered_messages": (scoring.dedupe_redelivered_messages,
                                     scoring.DEDUPE_REDELIVERED_MESSAGES_SQL),
-    "stamp_batch_time": (scoring.stamp_batch_time, scoring.STAMP_BATCH_TIME_SQL),
+    "stamp_batch_time": (partial(scoring.stamp_batch_time, at=datetime(2026, 12, 1)),
+                         scoring.STAMP_BATCH_TIME_SQL),
     "insert_if_absent": (batch.insert_if_absent, batch.INSERT_IF_ABSENT_SQL),
     "silver_conform": (batch.silver_conform, batch.SILVER_CONFORM_SQL),
     "gold_publish": (batch.gold_publish, batch.GOLD_PUBLISH_SQL),
