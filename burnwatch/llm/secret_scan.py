@@ -75,6 +75,45 @@ def from_base64(text: str) -> bytes | None:
         return None
 
 
+def key_size(data: bytes) -> int:
+    """Bytes that a key takes by the lengths it states itself."""
+    if data.startswith(b"openssh-key-v1\0"):
+        at, strings, fields = 15, 3, 0
+        while fields < strings and at + 4 <= len(data):
+            at, fields = at + 4 + int.from_bytes(data[at:at + 4], "big"), fields + 1
+            if fields == 3:         # the number of public keys; the private ones follow them
+                strings += int.from_bytes(data[at:at + 4], "big") + 1
+                at += 4
+        return min(at, len(data))
+    if data[1:2] < b"\x80":
+        return 2 + int.from_bytes(data[1:2], "big")
+    width = data[1] & 0x7F
+    return 2 + width + int.from_bytes(data[2:2 + width], "big")
+
+
+def key_end(text: str, start: int, end: int) -> int | None:
+    """Where the private key ends whose base64 starts at ``start``, or None if there is none.
+    What follows it, such as a footer or a line of words, may be in letters of base64 too."""
+    footer = text.find("-----", start, end)
+    end = end if footer < 0 else footer
+    run = re.sub(r"[\r\n=]", "", text[start:end])
+    data = from_base64(run[:len(run) - (len(run) % 4 == 1)]) or b""
+    size = key_size(data)
+    if size > len(data) or not is_private_key(data[:size]):
+        return None
+    left = -(-size * 4 // 3)
+    for line in re.finditer(r"[^\r\n=]+", text[start:end]):
+        if left <= len(line[0]):
+            break
+        left -= len(line[0])
+    at = start + line.start() + left
+    if left < len(line[0]):         # the line goes on, so this is part of something else
+        return None
+    while at < end and text[at] == "=":
+        at += 1
+    return at
+
+
 def is_signed_token(text: str) -> bool:
     """Whether header and payload decode to JSON objects and the header names an algorithm."""
     try:
@@ -93,9 +132,13 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
         if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             spans.append((*m.span(), "key"))
     for m in ENCODED.finditer(text):
-        # Any base64 of a sequence starts with M, that of an SSH key file with b3BlbnNzaC1rZXk.
-        if m[0][0] in "Mb" and is_private_key(from_base64(m[0]) or b""):
-            spans.append((*m.span(), "key"))
+        at = m.start()
+        while 0 <= at < m.end():
+            # Any base64 of a sequence starts with M, that of an SSH key file with b3BlbnNzaC1rZXk.
+            end = key_end(text, at, m.end()) if text[at] in "Mb" else None
+            if end:
+                spans.append((at, end, "key"))
+            at = text.find("\n", end or at, m.end()) + 1 or m.end()
     if "eyJ" in text:
         spans += [(*m.span(), "signed") for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
