@@ -12,21 +12,57 @@ from pyspark.sql import DataFrame, functions as F
 
 SHINGLE, BANDS, CONTAINED = 5, 10, 0.8
 WORD_BREAK = "[^\\p{L}\\p{N}]+"
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+# Name, version and date of the licenses of the GNU project.
+GNU = (("GPL-2.0", "General", "2", "June 1991"), ("GPL-3.0", "General", "3", "29 June 2007"),
+       ("LGPL-2.0", "Library General", "2", "June 1991"),
+       ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+       ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+       ("AGPL-3.0", "Affero General", "3", "19 November 2007"))
 # Notices by license identifier, as their licenses or common practice word them.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of "
             "this software and associated documentation files"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    *((name, notice.format(kind, version, date)) for name, kind, version, date in GNU for notice in (
+        "licensed under the GNU {} Public License, version {}",
+        "GNU {} Public License as published by the Free Software Foundation, either version {} "
+        "of the License",
+        "under the terms of the GNU {} Public License version {} as published by the Free "
+        "Software Foundation",
+        "GNU {} Public License Version {}, {}")),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, "
             "are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization "
+                "obtaining a copy of the software and accompanying documentation covered by this "
+                "license"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no "
+             "event will the authors be held liable for any damages arising from the use of this "
+             "software"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v. 2.0"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    *((f"CC-{code}-{version}", notice.format(code, name, version, area))
+      for code, name in CREATIVE_COMMONS.items()
+      for version, area in (("4.0", "International"), ("3.0", "Unported")) for notice in (
+          "Licensed under CC {0} {2}", "Creative Commons {1} {2} {3} License",
+          "Creative Commons {1} {2} {3} Public License")),
 )
 
 
