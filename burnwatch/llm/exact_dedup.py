@@ -16,11 +16,16 @@ from burnwatch.session import materialize
 RUNS, RUNS_MERGED = 64, 8
 
 
+def without_space(text_col: str):
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    return F.regexp_replace(text, "[\\x20\\x09-\\x0D]+", "")
+
+
 def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, the SHA-256 of the text without white space (``digest``, binary), and the
     text's length with and without it. A null text counts as empty."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    plain = F.regexp_replace(text, "[\\x20\\x09-\\x0D]+", "")
+    plain = without_space(text_col)
     return (docs.select(F.col(id_col).alias("doc_id"), F.length(text).alias("length"),
                         plain.alias("plain"))
             .select("doc_id", "length", F.length("plain").alias("plain_length"),
@@ -63,7 +68,10 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose document stays among its copies."""
+    """The rows of ``docs``, all columns unchanged, whose document stays among its copies.
+    Other texts under the id of a copy, or without an id like it, stay too."""
     gone = find_copies(docs, id_col, text_col).where(~F.col("kept")).select(
-        F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(gone, docs[id_col].eqNullSafe(gone[id_col]), "left_anti")
+        F.col("doc_id").alias("_gone"), F.col("text_sha256").alias("_gone_text")).distinct()
+    rows = docs.withColumn("_text", F.sha2(without_space(text_col), 256))
+    return rows.join(gone, F.col(id_col).eqNullSafe(F.col("_gone"))
+                     & (F.col("_text") == F.col("_gone_text")), "left_anti").drop("_text")
