@@ -98,6 +98,7 @@ def anchors(data: np.ndarray, hashes: Hashes):
             end += 1
         if end - start >= PASSAGE + step:
             spans.append((start, end))
+            inside[a + 1] = False   # has a whole period before it, so any phase finds a partner
         else:                       # no passage repeats within the run itself
             inside[a + 1:b] = False
     return at[~inside], value[~inside], spans
