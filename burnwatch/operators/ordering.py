@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, functions as F
 
+from burnwatch.session import materialize
+
 BUCKET = "_range"
 ROWS_PER_RANGE = 2_000_000
 
@@ -90,3 +93,25 @@ def numbered(df: DataFrame, order: str, out: str = "row_number", partition: list
     """Add a 1-based row number in a global order (per ``partition`` group)."""
     return running_totals(df, order, {}, partition, descending, tiebreak, n_rows,
                           rows_per_range, row_number=out)
+
+
+def with_position(df: DataFrame, out: str = "position") -> DataFrame:
+    """Add each row's place, from 0 and without gaps, in the order in which rows lie in ``df``.
+
+    The rows are stored first, so their order is fixed. Each partition counts its own rows; the
+    counts before it, one number per partition, are the offset. Nothing is sorted or shuffled.
+    """
+    stored = materialize(df)
+    in_partition = F.monotonically_increasing_id()       # partition << 33 | row
+    part = F.shiftright(in_partition, 33)
+    counts = dict(stored.groupBy(part).agg(F.count(F.lit(1))).collect())
+    if not counts:
+        return stored.withColumn(out, F.lit(0).cast("long"))
+    parts = sorted(counts)
+    offsets = list(accumulate((counts[p] for p in parts), initial=0))
+    table = df.sparkSession.createDataFrame(
+        [(p, o - (p << 33)) for p, o in zip(parts, offsets)], "_part long, _offset long")
+    return (stored.withColumn("_row", in_partition)
+            .join(F.broadcast(table), F.shiftright("_row", 33) == F.col("_part"))
+            .withColumn(out, F.col("_row") + F.col("_offset"))
+            .drop("_row", "_part", "_offset"))

@@ -16,7 +16,7 @@ from burnwatch.functions.scoring import (ModelParams, all_models, band_with_medi
                                          commute_weight, latest_model, probability,
                                          threshold_label)
 from burnwatch.operators import evaluation as ev
-from burnwatch.operators.ordering import numbered
+from burnwatch.operators.ordering import with_position
 from burnwatch.plans import common
 from burnwatch.session import materialize
 from burnwatch.specs import COMMUTE, GENDER, HOURS, SLEEP, SUPPORT
@@ -205,12 +205,10 @@ def stamp_batch_time(spark: SparkSession, data_dir: str,
                                                 F.lit(output_name(at)).alias("output_name"))
 
 
-def with_new_ids(batch: DataFrame, stored_max: int, n_rows: int | None = None) -> DataFrame:
-    """Adds ``id_pred`` = stored_max + 1 ... stored_max + n, in message order. Row numbers
-    come from range-partitioned windows, never from one task."""
-    return numbered(batch, "message_id", out="_rn", tiebreak=["redelivery_count"],
-                    n_rows=n_rows).withColumn(
-        "id_pred", (F.lit(stored_max) + F.col("_rn")).cast("bigint")).drop("_rn")
+def with_new_ids(batch: DataFrame, stored_max: int) -> DataFrame:
+    """Adds ``id_pred`` = stored_max + 1 ... stored_max + n, in the order in which rows lie."""
+    return with_position(batch, "_place").withColumn(
+        "id_pred", (F.lit(stored_max + 1) + F.col("_place")).cast("bigint")).drop("_place")
 
 
 def stored_max_id(predictions: DataFrame) -> int:
@@ -248,10 +246,9 @@ def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame
     return first_per_key(t, ["message_id"], ["redelivery_count"])
 
 
-def prediction_rows(scored: DataFrame, at: dt.datetime | None, stored_max: int,
-                    n_rows: int | None = None) -> DataFrame:
+def prediction_rows(scored: DataFrame, at: dt.datetime | None, stored_max: int) -> DataFrame:
     """Scored messages as rows of the stored prediction table with new ids and one time."""
-    with_ids = with_new_ids(scored, stored_max, n_rows)
+    with_ids = with_new_ids(scored, stored_max)
     return with_ids.select("id_pred", "id_funcionario", "prediction", "probability",
                            "raw_features", batch_time(at).alias("predicted_at"))
 

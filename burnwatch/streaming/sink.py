@@ -39,16 +39,15 @@ class PredictionTable:
     def _ids_path(self) -> str:
         return self.path.rstrip("/") + "_max_ids"
 
-    def _write(self, rows: DataFrame, batch_id: int, max_id: int | None = None) -> None:
-        """Overwrite batch ``batch_id`` with ``rows`` and record its largest id (computed
-        from the written rows unless the caller knows it)."""
+    def _write(self, rows: DataFrame, batch_id: int, at_least: int = 0) -> None:
+        """Overwrite batch ``batch_id`` with ``rows`` and record its largest id, or
+        ``at_least`` if it has no rows."""
         (rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.path))
-        if max_id is None:
-            max_id = (self.read_batches().where(F.col("batch") == batch_id)
-                      .agg(F.max("id_pred")).first()[0])
-        (self.spark.createDataFrame([(max_id, batch_id)], "max_id bigint, batch bigint")
+        max_id = (self.read_batches().where(F.col("batch") == batch_id)
+                  .agg(F.max("id_pred")).first()[0])
+        (self.spark.createDataFrame([(max_id or at_least, batch_id)], "max_id bigint, batch bigint")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self._ids_path))
 
@@ -68,12 +67,5 @@ class PredictionTable:
         """Store scored messages (see ``plans.scoring.score_messages``) as batch
         ``batch_id`` with ids above all earlier batches and one batch time."""
         from burnwatch.plans.scoring import prediction_rows
-        scored = scored.persist()
-        try:
-            n = scored.count()
-            base = self.max_id_before(batch_id)
-            rows = prediction_rows(scored, at or utc_now(), base, n_rows=n)
-            # New ids are exactly base + 1 ... base + n.
-            self._write(rows, batch_id, max_id=base + n if n else base)
-        finally:
-            scored.unpersist()
+        base = self.max_id_before(batch_id)
+        self._write(prediction_rows(scored, at or utc_now(), base), batch_id, at_least=base)
