@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from burnwatch.llm import (bpe, exact_dedup, language, license_scan, mixing, near_dedup,
-                           near_vectors, repeated_passages, secret_scan, toxicity)
+                           near_vectors, repeated_passages, secret_scan, sharding, toxicity)
 from burnwatch.sources.tables import read_table
 
 TOXIC_FROM = 0.3                # score from which a text counts as toxic
@@ -89,3 +89,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors of one label that nearly coincide, and which one of each group stays."""
     return near_vectors.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and place of every document, and where it would move if there were one more."""
+    return sharding.assign_shards(documents(spark, data_dir)).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
