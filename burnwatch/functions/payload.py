@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 from burnwatch.functions.flags import normalize_flag, strip_blanks
+from burnwatch.operators.columns import whole_number
 
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 LAST_ITEM = "end of payload"
@@ -68,10 +69,17 @@ def as_number(x: Column) -> Column:
 
 def as_integral(x: Column) -> Column:
     """An integral number or integral text as bigint; NULL otherwise."""
-    t = strip_blanks(as_text(x))
-    d = t.try_cast("double")
-    return F.coalesce(t.try_cast("bigint"),
-                      F.when(d == F.floor(d), d.try_cast("bigint")))
+    text = strip_blanks(as_text(x))
+    # A large JSON number may come in exponent form, which text must not.
+    number = F.when(F.schema_of_variant(x) != "STRING", text.try_cast("decimal(38,10)"))
+    return F.coalesce(whole_number(text),
+                      F.when(number == F.floor(number), number.try_cast("bigint")))
+
+
+def allow_repeated_keys(spark) -> None:
+    """Let JSON objects repeat a key, of which the last value counts. This is a setting of the
+    session, so every job that parses payloads calls it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 PARSED = "_payload_json"
@@ -89,9 +97,8 @@ _FIELDS = {  # picked value (model name first) -> source keys
 def with_parsed(messages, payload: str = "payload"):
     """Adds the parsed payload (VARIANT), its validity and the picked feature values as
     columns, in two projections, so that each row is parsed once, the object test runs
-    once and every feature below reads the same picked value. Of a repeated key the last value
-    counts, which is a setting of the session."""
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    once and every feature below reads the same picked value."""
+    allow_repeated_keys(messages.sparkSession)
     parsed = messages.withColumn(PARSED, payload_json(F.col(payload)))
     v = F.col(PARSED)
     return parsed.withColumns({VALID: is_object(v, F.col(payload).cast("string")),

@@ -65,7 +65,7 @@ def _lookup(weights: dict, key: Column, key_type: str = "string") -> Column:
     return F.coalesce(F.try_element_at(m, key), F.lit(0.0))
 
 
-def _as_float(text: str) -> float | None:
+def as_float(text: str) -> float | None:
     try:
         return float(text)
     except ValueError:
@@ -76,7 +76,7 @@ def commute_weight(params: ModelParams, minutes: Column, text: Column | None = N
     """Weight of the CommuteTime level equal as a number to ``minutes``, else equal as text."""
     numeric: dict[float, float] = {}
     for lvl, w in params.level_weights(COMMUTE).items():
-        x = _as_float(lvl)
+        x = as_float(lvl)
         if x is not None and x == x:
             numeric[x] = numeric.get(x, 0.0) + w
     by_number = _lookup(numeric, minutes, "double")

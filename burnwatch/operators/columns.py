@@ -101,6 +101,46 @@ def cast_best_effort(df: DataFrame, casts: dict[str, str]) -> DataFrame:
         for c in df.columns])
 
 
+# -- text to types --------------------------------------------------------------------------
+
+WHOLE = r"^\s*[+-]?[0-9]+(\.0*)?\s*$"
+NUMBER = r"(?i)^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?\s*$"
+NO_NUMBER = r"(?i)^\s*(nan|[+-]?inf(inity)?)\s*$"
+
+
+def whole_number(text):
+    """Text such as ``40``, ``-3`` or ``40.0`` as bigint, exact for all of its range; NULL for
+    any other text."""
+    digits = F.btrim(F.regexp_replace(text, r"\.0*\s*$", ""), F.lit(" \t\n\r"))
+    return F.when(text.rlike(WHOLE), digits.try_cast("bigint"))
+
+
+def typed(text, target: str):
+    """Text as ``bigint``, ``int``, ``double``, ``timestamp_ntz`` or ``string``; NULL where it
+    does not fit."""
+    if target in ("bigint", "int"):
+        return whole_number(text).try_cast(target)
+    if target == "timestamp_ntz":
+        return text.try_cast(target)
+    if target == "double":
+        return F.when(text.rlike(NUMBER) | text.rlike(NO_NUMBER), text.try_cast("double"))
+    return text
+
+
+class MisfitError(ValueError):
+    """A load met values that do not fit their columns; nothing was written."""
+
+
+def require_types(df: DataFrame, types: dict[str, str]) -> None:
+    """Raise :class:`MisfitError` when a text column of ``df`` holds a value that does not fit its
+    type. One pass over the rows."""
+    row = df.agg(*[F.count_if(F.col(_q(c)).isNotNull() & typed(F.col(_q(c)), t).isNull()).alias(
+        f"f{i}") for i, (c, t) in enumerate(types.items())]).first()
+    wrong = {c: n for c, n in zip(types, row) if n}
+    if wrong:
+        raise MisfitError(f"values that do not fit, by column: {wrong}; load rejected")
+
+
 # -- guards ---------------------------------------------------------------------------------
 
 class NullKeyError(ValueError):

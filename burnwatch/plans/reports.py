@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from burnwatch.functions.bands import nan_to_null
+from burnwatch.functions.literals import with_json
 from burnwatch.operators.evaluation import roc_auc, score_counts
 from burnwatch.operators.features import prepare_with_median
 from burnwatch.operators.skew import split_join
@@ -210,42 +211,12 @@ def reupload_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- snapshot repair --------------------------------------------------------------------------
 
-def _py_literal_to_json(texts):
-    """Arrow batch helper: Python dict literal text -> JSON text (None when not a dict of
-    scalars: quoted strings, None, True, False, integers and decimals)."""
-    import ast
-    import json
-    import pandas as pd
-
-    def one(t):
-        if t is None:
-            return None
-        try:
-            v = ast.literal_eval(t)
-        except (ValueError, SyntaxError, MemoryError, RecursionError):
-            return None
-        if not isinstance(v, dict) or not all(isinstance(k, str) for k in v):
-            return None
-        if not all(x is None or isinstance(x, (str, bool, int, float)) for x in v.values()):
-            return None
-        return json.dumps(v, ensure_ascii=False)
-    return pd.Series([one(t) for t in texts], dtype=object)
-
-
 def repair_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature snapshots as valid JSON: JSON text is kept (was_json true); Python-style
-    dict text is converted; anything else gives NULL. Only non-JSON rows reach the
-    Arrow-batched Python helper."""
-    from pyspark.sql.functions import pandas_udf
-
-    convert = pandas_udf(_py_literal_to_json, T.StringType())
-    p = common.predictions(spark, data_dir).where(F.col("raw_features").isNotNull())
-    is_json = F.try_parse_json("raw_features").isNotNull()
-    kept = p.where(is_json).select("id_pred", F.lit(True).alias("was_json"),
-                                   F.col("raw_features").alias("features_json"))
-    converted = p.where(~is_json).select("id_pred", F.lit(False).alias("was_json"),
-                                         convert(F.col("raw_features")).alias("features_json"))
-    return kept.unionByName(converted)
+    """Feature snapshots as valid JSON: JSON text is kept (was_json true); Python-style dict text
+    is converted; anything else gives NULL."""
+    stored = common.predictions(spark, data_dir).where(F.col("raw_features").isNotNull())
+    return with_json(stored, "raw_features", "features_json").select(
+        "id_pred", "was_json", "features_json")
 
 
 # -- the same results stated as SQL (DuckDB, tables as views under their names) ------------

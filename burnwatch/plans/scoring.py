@@ -11,14 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from burnwatch.functions import epoch_seconds, ntz_literal, utc_now
 from burnwatch.functions import payload as pl
 from burnwatch.functions.bands import nan_to_null
-from burnwatch.functions.flags import normalize_flag
-from burnwatch.functions.scoring import (ModelParams, all_models, band_with_median,
+from burnwatch.functions.flags import normalize_flag, strip_blanks
+from burnwatch.functions.literals import with_json
+from burnwatch.functions.scoring import (ModelParams, all_models, as_float, band_with_median,
                                          commute_weight, latest_model, probability,
                                          threshold_label)
 from burnwatch.operators import evaluation as ev
 from burnwatch.operators.ordering import with_position
 from burnwatch.plans import common
 from burnwatch.session import materialize
+from burnwatch.sources.files import scan_jsonl_tolerant
 from burnwatch.specs import COMMUTE, GENDER, HOURS, SLEEP, SUPPORT
 
 
@@ -68,12 +70,16 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_version_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact ROC area of every registered version on stored labels."""
+    """Exact ROC area of every registered version on stored labels; NULL for a version that has
+    scored no employee of either label."""
     s = _scored_by_every_model(spark, data_dir).where(
         F.col("probability").isNotNull() & F.col("risco_burnout").isNotNull())
     counts = materialize(ev.counts_from(s, by=["model_name", "version"], score="probability",
                                         label="risco_burnout"))
-    return ev.roc_auc(counts, by=["model_name", "version"])
+    areas = ev.roc_auc(counts, by=["model_name", "version"])
+    versions = common.registry(spark, data_dir).select("model_name", "version").distinct()
+    return versions.join(areas, ["model_name", "version"], "left").fillna(
+        0, ["positives", "negatives"]).select(*areas.columns)
 
 
 def survey_risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +143,8 @@ def answer_requests(requests: DataFrame, params: ModelParams, key: str = "reques
 
     Instances are exploded with their position and scored where they are; only
     (position, prediction, probability) triples are gathered back per request."""
-    inst = F.try_variant_get(F.try_parse_json(F.col(body)), "$.instances", "array<variant>")
+    pl.allow_repeated_keys(requests.sparkSession)
+    inst = F.try_variant_get(pl.payload_json(F.col(body)), "$.instances", "array<variant>")
     tagged = requests.select(key, inst.alias("_inst"))
     items = (tagged.where(F.col("_inst").isNotNull())
              .select(key, F.posexplode("_inst").alias("pos", "_item"))
@@ -178,6 +185,83 @@ def score_keep_failures(spark: SparkSession, data_dir: str) -> DataFrame:
                     reason.alias("reason"), "probability")
 
 
+def score_lines(spark: SparkSession, folder: str, params: ModelParams) -> DataFrame:
+    """Score a folder of JSON lines: one row per ``line``, with ``probability`` and
+    ``prediction``. A line that is no JSON object is kept, without outer blanks, as ``raw``."""
+    lines = scan_jsonl_tolerant(spark, folder).select("line", F.col("line").cast("binary").alias(
+        "payload"))
+    return score_messages(lines, params, ids=("line",)).select(
+        "line", F.when(~F.col("valid"), strip_blanks(F.col("line"))).alias("raw"),
+        "probability", "prediction")
+
+
+def with_snapshot_probability(predictions: DataFrame, params: ModelParams, out: str) -> DataFrame:
+    """Add the probability of stored model features (``raw_features``), given as JSON or as Python
+    dict text. NULL for other text, without numeric hours, or where the support flag is neither 1
+    nor 0."""
+    parsed = with_json(predictions, "raw_features", "_json", "_was_json").withColumn(
+        "_v", pl.payload_json(F.col("_json")))
+    names = {"_hours": HOURS, "_sleep": SLEEP, "_gender": GENDER, "_commute": COMMUTE,
+             "_support": SUPPORT}
+    fields = parsed.withColumns({c: F.when(pl.is_object(F.col("_v"), F.col("_json")), pl.field(
+        F.col("_v"), name)) for c, name in names.items()})
+    values = fields.withColumns({f"{c}_number": pl.as_number(F.col(c)) for c in names})
+    text = lambda c: F.when(F.col(f"{c}_number").isNull(), pl.as_text(F.col(c)))
+    flag = F.col("_support_number")
+    p = probability(params, F.col("_hours_number"),
+                    band_with_median(params, F.col("_sleep_number"), text("_sleep")),
+                    pl.as_text(F.col("_gender")),
+                    commute_weight(params, F.col("_commute_number"), text("_commute")),
+                    F.when(flag.isin(0.0, 1.0), flag.cast("int")))
+    return values.select(*predictions.columns, p.alias(out))
+
+
+def retry_failed(predictions: DataFrame, params: ModelParams) -> DataFrame:
+    """Stored predictions in which those without a probability are scored from their features.
+    All other rows, and those that cannot be scored, stay as they are."""
+    failed = F.when(F.col("probability").isNull(), F.col("raw_features"))
+    scored = with_snapshot_probability(
+        predictions.withColumns({"_stored": F.col("raw_features"), "raw_features": failed}), params, "_new")
+    new = F.col("_new")
+    changed = {"raw_features": F.col("_stored"), "probability": F.coalesce("probability", new),
+               "prediction": F.when(new.isNotNull(), threshold_label(new)).otherwise(F.col("prediction"))}
+    return scored.select([changed.get(c, F.col(c)).alias(c) for c in predictions.columns])
+
+
+def retry_failed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored predictions after scoring failed ones again with the newest model."""
+    return retry_failed(common.predictions(spark, data_dir),
+                        latest_model(common.registry(spark, data_dir)))
+
+
+def unknown_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature values of stored employees for which the newest model has no weight, and how many
+    employees have each. The model scores such a value as if it did not matter."""
+    params = latest_model(common.registry(spark, data_dir))
+    answer = F.col("possui_apoio_saude_mental")
+    flag = F.coalesce(normalize_flag(answer, missing_as=0).cast("string"), answer)
+    none, minutes = F.lit(None), nan_to_null(F.col("tempo_deslocamento"))
+    values = F.array(*[F.struct(F.lit(feature).alias("feature"), text.cast("string").alias("text_value"),
+                                number.cast("double").alias("number_value"))
+                       for feature, text, number in (
+                           (GENDER, F.col("genero"), none), (COMMUTE, none, minutes),
+                           (SLEEP, band_with_median(params, F.col("horas_sono")), none),
+                           (SUPPORT, flag, none))])
+    known = F.lit(False)
+    for feature in (GENDER, COMMUTE, SLEEP, SUPPORT):
+        levels = list(params.level_weights(feature))
+        if feature == COMMUTE:
+            same = F.col("number_value").isin([x for x in map(as_float, levels) if x is not None])
+        else:
+            same = F.col("text_value").isin(levels)
+        known = known | ((F.col("feature") == feature) & same)
+    return (common.employees(spark, data_dir).select(F.inline(values))
+            .where(F.coalesce("text_value", F.col("number_value").cast("string")).isNotNull())
+            .groupBy("feature", "text_value", "number_value")
+            .agg(F.count(F.lit(1)).alias("employees"))
+            .where(~F.coalesce(known, F.lit(False))))
+
+
 def row_snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON snapshot of each decodable message's normalised model fields."""
     t = pl.with_parsed(common.topic(spark, data_dir))
@@ -266,8 +350,6 @@ def save_predictions_batch(spark: SparkSession, data_dir: str,
     return table.read()
 
 
-
-
 # -- the same results stated as SQL (DuckDB, tables as views under their names) ------------
 
 _SUPPORT_FLAG_SQL = """CASE WHEN possui_apoio_saude_mental IS NULL THEN '0'
@@ -323,10 +405,12 @@ c AS (SELECT model_name, version, probability AS score, count(*) FILTER (WHERE r
              count(*) FILTER (WHERE risco_burnout <> 1) AS neg FROM s GROUP BY 1, 2, 3),
 r AS (SELECT *, sum(neg) OVER (PARTITION BY model_name, version ORDER BY score
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below FROM c)
-SELECT model_name, version, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+SELECT model_name, version, CAST(coalesce(sum(pos), 0) AS BIGINT) AS positives,
+       CAST(coalesce(sum(neg), 0) AS BIGINT) AS negatives,
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0
             THEN sum(pos * (coalesce(below, 0) + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
-FROM r GROUP BY 1, 2
+FROM (SELECT DISTINCT model_name, version FROM model_registry) LEFT JOIN r USING (model_name, version)
+GROUP BY 1, 2
 """
 
 SURVEY_RISK_DECILES_SQL = f"""
@@ -351,3 +435,20 @@ SELECT message_id, redelivery_count, TIMESTAMP '2026-12-01 00:00:00' AS predicte
        'predictions_' || epoch(TIMESTAMP '2026-12-01 00:00:00')::BIGINT || '.csv' AS output_name
 FROM topic_messages
 """
+
+UNKNOWN_FEATURE_VALUES_SQL = f"""
+WITH m AS (SELECT * FROM model_registry WHERE model_name = 'burnout_model' AND version = {_LATEST} LIMIT 1),
+w AS (SELECT unnest(weights, recursive := true) FROM m),
+e AS (SELECT genero, CASE WHEN isnan(tempo_deslocamento) THEN NULL ELSE tempo_deslocamento END AS c,
+             coalesce(CASE WHEN isnan(horas_sono) THEN NULL ELSE horas_sono END, sleep_median) AS s,
+             coalesce({_SUPPORT_FLAG_SQL}, possui_apoio_saude_mental) AS flag
+      FROM conformed_employees, m),
+v AS (SELECT 'Gender' AS feature, genero AS text_value, NULL::DOUBLE AS number_value FROM e WHERE genero IS NOT NULL
+  UNION ALL SELECT 'CommuteTime', NULL, c FROM e WHERE c IS NOT NULL
+  UNION ALL SELECT 'SleepHours', CASE WHEN s <= 6 THEN '<6' WHEN s <= 8 THEN '6-8' ELSE '>8' END, NULL FROM e
+  UNION ALL SELECT 'HasMentalHealthSupport', flag, NULL FROM e)
+SELECT feature, text_value, number_value, count(*) AS employees FROM v
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.feature = v.feature AND w.level IS NOT NULL
+                  AND (w.level = v.text_value OR TRY_CAST(w.level AS DOUBLE) = v.number_value))
+GROUP BY 1, 2, 3
+"""

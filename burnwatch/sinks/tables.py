@@ -66,7 +66,8 @@ class Warehouse:
 
     # -- creation -------------------------------------------------------------------------
 
-    def create_declared(self, table: str, ddl: str, key: list[str] | None = None) -> bool:
+    def create_declared(self, table: str, ddl: str, key: list[str] | None = None,
+                        partitioned_by: str | None = None) -> bool:
         """Create ``table`` from a declared schema if absent. Returns True when created.
 
         The key is recorded as a table property and enforced by :meth:`append` and
@@ -76,7 +77,7 @@ class Warehouse:
             return False
         props = f" TBLPROPERTIES ('primary_key' = '{','.join(key)}')" if key else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl}) USING parquet"
-                       + props)
+                       + (f" PARTITIONED BY ({partitioned_by})" if partitioned_by else "") + props)
         return True
 
     def create_inferred(self, table: str, df: DataFrame) -> bool:
@@ -132,6 +133,11 @@ class Warehouse:
     def _insert(self, table: str, rows: DataFrame) -> None:
         rows.write.insertInto(self.name(table))
 
+    def replace_partitions(self, table: str, df: DataFrame) -> None:
+        """Write ``df`` in place of the partitions that it has rows of; others stay."""
+        (self.aligned(table, df).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").insertInto(self.name(table)))
+
     def insert_if_absent(self, table: str, df: DataFrame, key: list[str],
                          order: list | None = None) -> tuple[DataFrame, dict]:
         """Insert the rows of ``df`` whose key is not stored yet; stored rows never change.

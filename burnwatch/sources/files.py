@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from burnwatch.functions.payload import allow_repeated_keys, payload_json
+
 # Options that make a CSV round trip exact: RFC 4180 quote doubling, no trimming of
 # surrounding blanks, microsecond timestamps, and NULL written as \N so that it stays
 # distinct from empty text (written as "").
@@ -39,6 +44,46 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return map_text(r.csv(path), r"^\\(\\+N)\z", "$1")
 
 
+FILE, LINE = "_file", "_line"
+HEADERS_AT_ONCE = 32
+
+
+def scan_csv_by_header(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
+    """``columns`` as text from CSV files that each have a header of their own, plus ``_file``,
+    the path, and ``_line``, which rises from line to line of a file.
+
+    Columns are matched by name: a file may hold them in any order, lack some (NULL) or have
+    others (ignored). Only first lines are read to find out; files with equal headers are then
+    read together. Repeated names in a header raise an error.
+    """
+    options = {**CSV_OPTIONS, "multiLine": "true"}
+
+    def header(path: str) -> tuple:
+        row = spark.read.options(**{**options, "header": "false"}).csv(path).first()
+        return tuple(row or ())
+
+    alike = defaultdict(list)
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for path, names in zip(paths, pool.map(header, paths)):
+            if len(set(names)) < len(names):
+                raise ValueError(f"a column comes twice in {path}")
+            alike[names].append(path)
+    found = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns)
+                                  + f", {FILE} string, {LINE} long")
+    for names, group in alike.items():
+        if not names:
+            continue
+        schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
+        lines = map_text(spark.read.options(**options).schema(schema).csv(group)
+                         .select("*", F.col("_metadata.file_path").alias(FILE)), r"^\\(\\+N)\z", "$1")
+        # A file with quoted line breaks is read by one task, in order.
+        found = found.unionByName(lines.select(
+            *[F.col(f"c{names.index(c)}").alias(c) if c in names else
+              F.lit(None).cast("string").alias(c) for c in columns],
+            FILE, F.monotonically_increasing_id().alias(LINE)))
+    return found
+
+
 def readable(df_factory) -> DataFrame | None:
     """The DataFrame from ``df_factory()``, or None when its source is missing or unreadable."""
     try:
@@ -62,7 +107,8 @@ def scan_with_fallback(spark: SparkSession, sources, schema: StructType) -> Data
 
 
 def scan_jsonl_tolerant(spark: SparkSession, path: str) -> DataFrame:
-    """JSON lines as (``line`` text, ``value`` VARIANT); a line that is not JSON keeps its
-    text with a NULL value, so no line is lost."""
+    """JSON lines as (``line`` text, ``value`` VARIANT); a line that is not one JSON value keeps
+    its text with a NULL value, so no line is lost."""
+    allow_repeated_keys(spark)
     t = spark.read.text(path).withColumnRenamed("value", "line")
-    return t.select("line", F.try_parse_json("line").alias("value"))
+    return t.select("line", payload_json(F.col("line")).alias("value"))

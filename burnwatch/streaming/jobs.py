@@ -21,7 +21,8 @@ from burnwatch.plans.scoring import decode, score_messages
 from burnwatch.streaming.sink import PredictionTable
 
 
-def _run(writer, timeout_s: float | None = None) -> None:
+def run_available(writer, timeout_s: float | None = None) -> None:
+    """Run a query over all that is present, then stop; its failure is raised here."""
     q = writer.trigger(availableNow=True).start()
     try:
         q.awaitTermination(timeout_s)
@@ -34,7 +35,7 @@ def _run(writer, timeout_s: float | None = None) -> None:
 
 def decode_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Decoded features of every message, appended by Spark's exactly-once file sink."""
-    _run(decode(stream).writeStream.format("parquet").option("path", out)
+    run_available(decode(stream).writeStream.format("parquet").option("path", out)
          .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
@@ -49,13 +50,15 @@ def consume_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Write each micro-batch as one folder of JSON lines, one line per received message:
     {"message_id":..., "redelivery_count":..., "message": <payload value>}. A replayed batch
     overwrites its own folder."""
+    pl.allow_repeated_keys(stream.sparkSession)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         line = F.concat(F.lit('{"message_id":'), F.col("message_id").cast("string"),
                         F.lit(',"redelivery_count":'), F.col("redelivery_count").cast("string"),
                         F.lit(',"message":'), message_line(F.col("payload")), F.lit("}"))
         batch.select(line.alias("value")).write.mode("overwrite").text(
             os.path.join(out, f"batch={batch_id}"))
-    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    run_available(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
 def read_consumed(spark: SparkSession, out: str) -> DataFrame:
@@ -77,7 +80,7 @@ def score_stream(stream: DataFrame, params: ModelParams, table: PredictionTable,
         table.write_batch(score_messages(batch, params), batch_id, at)
         if after_write is not None:
             after_write(batch_id)
-    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    run_available(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
 def drain_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
@@ -86,12 +89,13 @@ def drain_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
         (batch.agg(F.count(F.lit(1)).alias("rows"))
          .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "rows")
          .write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}")))
-    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    run_available(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
 def quality_counts(messages: DataFrame) -> DataFrame:
     """Per topic and publish day: messages, redelivered, bad_utf8, not_json, not_object
     and valid. Works on batch and streaming frames."""
+    pl.allow_repeated_keys(messages.sparkSession)
     ok = pl.utf8_ok(F.col("payload"))
     v = pl.payload_json(F.col("payload"))
     obj = pl.is_object(v, F.col("payload").cast("string"))
@@ -109,5 +113,5 @@ def quality_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
     count under their publish day. Each trigger rewrites the current totals."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
-    _run(quality_counts(stream).writeStream.outputMode("complete").foreachBatch(write)
+    run_available(quality_counts(stream).writeStream.outputMode("complete").foreachBatch(write)
          .option("checkpointLocation", checkpoint))

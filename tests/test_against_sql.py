@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from burnwatch.plans import batch, conform, evaluation, reports, scoring, training
+from burnwatch.plans import batch, conform, evaluation, history, reports, scoring, training
 from burnwatch.operators.columns import NullKeyError
 from tests.compare import assert_same, duck
 
@@ -70,6 +70,13 @@ PAIRS = {
     "label_coverage_by_month": (reports.label_coverage_by_month, reports.LABEL_COVERAGE_BY_MONTH_SQL),
     "prediction_drift_by_segment": (reports.prediction_drift_by_segment,
                                     reports.PREDICTION_DRIFT_BY_SEGMENT_SQL),
+    "prediction_outcomes": (history.prediction_outcomes, history.PREDICTION_OUTCOMES_SQL),
+    "prediction_outcomes_in_ranges": (partial(history.prediction_outcomes, rows_per_range=97),
+                                      history.PREDICTION_OUTCOMES_SQL),
+    "employee_answer_history": (history.employee_answer_history, history.EMPLOYEE_ANSWER_HISTORY_SQL),
+    "employee_answer_history_in_ranges": (partial(history.employee_answer_history, rows_per_range=97),
+                                          history.EMPLOYEE_ANSWER_HISTORY_SQL),
+    "unknown_feature_values": (scoring.unknown_feature_values, scoring.UNKNOWN_FEATURE_VALUES_SQL),
 }
 
 ORDERED = {"decile_report"}

@@ -2,11 +2,13 @@
 damaged sources, and payloads that only look like JSON numbers or objects."""
 
 import json
+from datetime import datetime, timedelta
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from burnwatch.functions import epoch_micros
 from burnwatch.functions.payload import as_number, payload_json
 from burnwatch.operators.evaluation import roc_auc
 from burnwatch.operators.ordering import running_totals
@@ -54,3 +56,18 @@ def test_payloads_must_be_one_json_value(spark):
             return False
     assert [r.ok for r in rows] == [valid(t) for t in texts]
     assert [r.a for r in rows] == [40, None, None, None, None, None, None, None, 4.5, 40]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    # 02:15 on that day does not exist in Lisbon, nor does midnight in 2018 in São Paulo.
+    times = [datetime(2026, 3, 29, 1, 15, 41, 972254), datetime(2018, 11, 4, 0, 30), datetime(1969, 12, 31, 23, 59, 59, 999999),
+             datetime(2026, 10, 25, 1, 30)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Europe/Lisbon", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+            assert [r[0] for r in df.select(epoch_micros(F.col("t"))).collect()] == [
+                (t - datetime(1970, 1, 1)) // timedelta(microseconds=1) for t in times]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -28,9 +28,14 @@ def test_no_python_in_plan(spark, sf001, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_snapshot_repair_is_the_only_python_step(spark, sf001):
-    plan = plan_of(reports.repair_raw_features(spark, sf001))
-    assert "ArrowEvalPython" in plan
+def test_snapshots_are_repaired_and_scored_without_python(spark, sf001):
+    for job in (reports.repair_raw_features, scoring.retry_failed_predictions):
+        assert "Python" not in plan_of(job(spark, sf001))
+
+
+def test_new_ids_need_no_sort(spark, sf001):
+    plan = plan_of(scoring.assign_prediction_ids(spark, sf001))
+    assert "Sort" not in plan and "rangepartitioning" not in plan
 
 
 def test_scans_are_pruned_and_filtered(spark, sf001):
