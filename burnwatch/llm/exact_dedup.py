@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from burnwatch.llm.words import whole_rows
 from burnwatch.session import materialize
 
 # Runs that rows start in, and how many of them a round merges into one.
@@ -71,7 +72,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """The rows of ``docs``, all columns unchanged, whose document stays among its copies.
     Other texts under the id of a copy, or without an id like it, stay too."""
     gone = find_copies(docs, id_col, text_col).where(~F.col("kept")).select(
-        F.col("doc_id").alias("_gone"), F.col("text_sha256").alias("_gone_text")).distinct()
-    rows = docs.withColumn("_text", F.sha2(without_space(text_col), 256))
-    return rows.join(gone, F.col(id_col).eqNullSafe(F.col("_gone"))
-                     & (F.col("_text") == F.col("_gone_text")), "left_anti").drop("_text")
+        F.col("doc_id").alias("gone"), F.col("text_sha256").alias("gone_text")).distinct()
+    rows = whole_rows(docs, doc_id=F.col(id_col), text=F.sha2(without_space(text_col), 256))
+    return rows.join(gone, F.col("doc_id").eqNullSafe(F.col("gone"))
+                     & (F.col("text") == F.col("gone_text")), "left_anti").select("row.*")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from burnwatch.llm.words import whole_rows
 from burnwatch.session import materialize
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -133,8 +134,9 @@ def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     its words taken over its size, rounded. Documents without words are left out."""
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     chosen = (mix(docs, id_col, text_col, source_col, **how).where("size > 0")
-              .select(F.col("doc_id").alias("_chosen"), times.alias("_times"))
-              .where("_times > 0").groupBy("_chosen").agg(F.max("_times").alias("_times")))
-    copies = F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy")
-    return (docs.join(chosen, docs[id_col].eqNullSafe(chosen["_chosen"]))
-            .select(*(docs[c] for c in docs.columns), copies).drop("_copy"))
+              .select(F.col("doc_id").alias("chosen"), times.alias("times"))
+              .where("times > 0").groupBy("chosen").agg(F.max("times").alias("times")))
+    return (whole_rows(docs, doc_id=F.col(id_col))
+            .join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
+            .select("row.*"))

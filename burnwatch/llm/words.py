@@ -101,3 +101,10 @@ def fit_on(docs: DataFrame, labels: dict, id_col: str, text_col: str, fit):
         id_col, F.col(text_col).cast("string")).repartition(1)
     found = rows.mapInArrow(run, "model binary").collect() if labels else []
     return pickle.loads(found[0]["model"]) if found else fit([], [])
+
+
+def whole_rows(docs: DataFrame, **keys) -> DataFrame:
+    """``docs`` as one column ``row`` beside the given keys, so that no name of a key can clash
+    with a column; ``select("row.*")`` gives the rows back."""
+    row = F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in docs.columns])
+    return docs.select(row.alias("row"), *[key.alias(name) for name, key in keys.items()])
