@@ -21,8 +21,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     r"([a-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{32,}")
-# Base64 in one run, or in lines of at least 16 characters as in key files.
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*(?:\r?\n[A-Za-z0-9+/_-]+)?={0,2}")
+ANY_HEX = re.compile("[0-9A-Fa-f]{64,}")
+# The first line of an encoded key, letters of base64, and what may stand between its lines: a
+# line break with indentation, or one written as \\n in JSON.
+ENCODED = re.compile("[A-Za-z0-9+/_-]{40,}")
+LETTERS = re.compile("[A-Za-z0-9+/_-]+")
+BREAK = re.compile(r"(?:(?:\\r)?\\n|\r?\n)[\x20\t]*")
+LARGEST_KEY = 1 << 16           # bytes; no kind of private key is longer
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 KINDS = ("assign", "access", "hex", "key", "signed")
 BASE_KINDS = KINDS[:3]
@@ -91,25 +96,46 @@ def key_size(data: bytes) -> int:
     return 2 + width + int.from_bytes(data[2:2 + width], "big")
 
 
-def key_end(text: str, start: int, end: int) -> int | None:
+def letters_from(text: str, at: int, count: int) -> tuple[str, int]:
+    """``count`` letters of base64 from ``at`` on, over line breaks, or as many as there are, and
+    where they end."""
+    parts = []
+    while count:
+        run = LETTERS.match(text, at, at + count)
+        if run:
+            parts.append(run[0])
+            at, count = run.end(), count - len(run[0])
+        else:
+            gap = BREAK.match(text, at)
+            if not gap or not LETTERS.match(text, gap.end()):
+                break
+            at = gap.end()
+    return "".join(parts), at
+
+
+def key_end(text: str, start: int) -> int | None:
     """Where the private key ends whose base64 starts at ``start``, or None if there is none.
-    What follows it, such as a footer or a line of words, may be in letters of base64 too."""
-    footer = text.find("-----", start, end)
-    end = end if footer < 0 else footer
-    run = re.sub(r"[\r\n=]", "", text[start:end])
-    data = from_base64(run[:len(run) - (len(run) % 4 == 1)]) or b""
-    size = key_size(data)
-    if size > len(data) or not is_private_key(data[:size]):
+
+    The first bytes state the length, and only so much is decoded. What follows, such as a
+    footer or a line of words, may be in letters of base64 too."""
+    head = from_base64(letters_from(text, start, 16)[0]) or b""
+    if head.startswith(b"openssh-key"):
+        run = letters_from(text, start, LARGEST_KEY)[0]
+        size = key_size(from_base64(run[:len(run) // 4 * 4]) or b"")
+    else:
+        size = key_size(head) if len(head) > 8 and head[0] == SEQUENCE else 0
+        first = 2 + (head[1] & 0x7F if size and head[1] & 0x80 else 0)
+        if not size or first >= len(head) or head[first] not in (INTEGER, SEQUENCE):
+            return None
+    if not 0 < size <= LARGEST_KEY:
         return None
-    left = -(-size * 4 // 3)
-    for line in re.finditer(r"[^\r\n=]+", text[start:end]):
-        if left <= len(line[0]):
-            break
-        left -= len(line[0])
-    at = start + line.start() + left
-    if left < len(line[0]):         # the line goes on, so this is part of something else
+    count = -(-size * 4 // 3)
+    run, at = letters_from(text, start, count)
+    if len(run) < count or not is_private_key((from_base64(run) or b"")[:size]):
         return None
-    while at < end and text[at] == "=":
+    if LETTERS.match(text, at) and not text.startswith("-----", at):
+        return None                 # the line goes on, so this is part of something else
+    while text.startswith("=", at):
         at += 1
     return at
 
@@ -129,16 +155,19 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     for m in HEX.finditer(text):
         spans.append((*m.span(), "hex"))
+    for m in ANY_HEX.finditer(text):
         if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             spans.append((*m.span(), "key"))
+    done = 0
     for m in ENCODED.finditer(text):
-        at = m.start()
-        while 0 <= at < m.end():
-            # Any base64 of a sequence starts with M, that of an SSH key file with b3BlbnNzaC1rZXk.
-            end = key_end(text, at, m.end()) if text[at] in "Mb" else None
+        # After a line break written as \\n, the n is no part of the key.
+        at = m.start() + (m[0][0] == "n" and text.endswith("\\", 0, m.start()))
+        # Any base64 of a sequence starts with M, that of an SSH key file with b3BlbnNzaC1rZXk.
+        if at >= done and text[at] in "Mb":
+            end = key_end(text, at)
             if end:
                 spans.append((at, end, "key"))
-            at = text.find("\n", end or at, m.end()) + 1 or m.end()
+                done = end
     if "eyJ" in text:
         spans += [(*m.span(), "signed") for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
