@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from burnwatch.llm.words import fit_on, letters, ngrams, word_hashes_of
 
@@ -176,18 +176,22 @@ def predict(texts: list[str], model: dict) -> list[tuple[str, float]]:
 
 
 def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       lang_col: str = "lang", allowed=lambda _: F.lit(True)) -> DataFrame:
+                       lang_col: str = "lang", allowed=lambda _: F.lit(True),
+                       sample: int = SAMPLE) -> DataFrame:
     """One row per input row: ``doc_id``, ``lang_pred`` and ``score``, the share of the text's
     words in that language by their probabilities.
 
     The model is learnt from documents with a language whose id fulfils the condition
-    ``allowed(name of the id column)``. Texts that are null or have no letter are ``und`` with
-    score 0, and so is every text when no document has a language. Repeated rows give repeated
-    results; other columns are ignored.
+    ``allowed(name of the id column)``: from ``sample`` of them at most, dealt to the languages
+    in turn, so that all documents of a rare language are among them. Texts that are null or
+    have no letter are ``und`` with score 0, and so is every text when no document has a
+    language. Repeated rows give repeated results; other columns are ignored.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & allowed(id_col))
-    rows = known.select(id_col, lang_col).orderBy(
-        F.xxhash64(id_col, F.lit(5)), id_col, lang_col).limit(SAMPLE).collect()
+    order = [F.xxhash64(id_col, F.lit(5)), F.col(id_col)]
+    turn = F.row_number().over(Window.partitionBy(lang_col).orderBy(*order)).alias("turn")
+    rows = (known.select(id_col, lang_col, turn).where(F.col("turn") <= sample)
+            .orderBy("turn", *order, lang_col).limit(sample).collect())
     languages = {r[0]: r[1] for r in rows}
     model = docs.sparkSession.sparkContext.broadcast(
         fit_on(known, languages, id_col, text_col, fit))

@@ -11,6 +11,7 @@ passage.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -118,30 +119,33 @@ def score(text: str, model: dict) -> float:
     return float(1 / (1 + np.exp(-best - model["bias"])))
 
 
-def learn(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, allowed) -> dict:
-    """A model of labelled texts, chosen by a hash of the id: at most ``TOXIC_SAMPLE`` toxic
-    and ``CLEAN_SAMPLE`` clean ones."""
+def learn(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, allowed,
+          toxic_sample: int = TOXIC_SAMPLE, clean_sample: int = CLEAN_SAMPLE) -> dict:
+    """A model of labelled texts among ``docs``, chosen by a hash of the id: at most
+    ``toxic_sample`` toxic and ``clean_sample`` clean ones."""
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select(
         F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic")).where(
-        allowed("_id"))
+        allowed("_id")).join(docs.select(F.col(id_col).alias("_id")), "_id", "left_semi")
     order = F.xxhash64("_id", F.lit(3))
-    chosen = {r["_id"]: r["toxic"] for toxic, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))
+    chosen = {r["_id"]: r["toxic"] for toxic, most in ((1, toxic_sample), (0, clean_sample))
               for r in known.where(F.col("toxic") == toxic).orderBy(order, "_id").limit(
                   most).collect()}
     return fit_on(docs, chosen, id_col, text_col, fit)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
-                    text_col: str = "text", allowed=lambda _: F.lit(True)) -> DataFrame:
+                    text_col: str = "text", allowed=lambda _: F.lit(True),
+                    toxic_sample: int = TOXIC_SAMPLE, clean_sample: int = CLEAN_SAMPLE) -> DataFrame:
     """One row per input row: ``doc_id`` and ``score``, 0 to 1.
 
     The model is learnt from ``labels`` (``doc_id``, ``toxic``) whose id fulfils the condition
-    ``allowed(name of the id column)``; labels other than 0 and 1 are ignored, and without
+    ``allowed(name of the id column)``: from at most ``toxic_sample`` toxic and
+    ``clean_sample`` clean documents. Labels other than 0 and 1 are ignored, and without
     labels every score is near the starting value of 0.12. Null texts count as empty; repeated
     rows give repeated results; other columns are ignored.
     """
     model = docs.sparkSession.sparkContext.broadcast(
-        learn(docs, labels, id_col, text_col, allowed))
+        learn(docs, labels, id_col, text_col, allowed, toxic_sample, clean_sample))
 
     def run(batches):
         for batch in batches:
@@ -160,11 +164,10 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, least: float, id_col: str = "
     empty texts stay as long as an empty passage does."""
     model = docs.sparkSession.sparkContext.broadcast(
         learn(docs, labels, id_col, text_col, lambda _: F.lit(True)))
-    place = docs.columns.index(text_col)
 
-    def run(batches):
-        for batch in batches:
-            yield batch.filter(pa.array([score(t.as_py() or "", model.value) < least
-                                         for t in batch.column(place)], pa.bool_()))
+    # Only texts go to Python, and only scores come back.
+    @F.pandas_udf("double")
+    def scores(texts: pd.Series) -> pd.Series:
+        return pd.Series([score(t or "", model.value) for t in texts], dtype=float)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(scores(F.col(text_col).cast("string")) < least)
