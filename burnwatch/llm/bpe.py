@@ -28,7 +28,7 @@ LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 NOT_LATIN = re.compile("[^\t-\r\x20-\x84\x86-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027\u20ac]")
 # Words whose encoding a worker remembers before it starts afresh, texts encoded at once, and
 # array cells that hold the trees of words merged side by side.
-REMEMBERED_WORDS, CHARACTERS_AT_ONCE, CELLS_AT_ONCE = 600_000, 2_000_000, 4_000_000
+REMEMBERED_WORDS, CHARACTERS_AT_ONCE, CELLS_AT_ONCE = 200_000, 500_000, 1_000_000
 
 
 def byte_symbols() -> list[str]:
