@@ -55,9 +55,12 @@ def fit_index(sample: np.ndarray) -> dict:
             "books": [kmeans(rest[:, p], CODES, 2 + i) for i, p in enumerate(parts)]}
 
 
-def rows_of(column) -> np.ndarray:
-    """A column of equally long lists as a matrix of unit vectors in double precision."""
-    x = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+def rows_of(column, width: int) -> np.ndarray:
+    """A column of lists as a matrix of unit vectors in double precision. Lists shorter than
+    ``width`` end in zeros, which changes no product of two of equal length."""
+    length = column.value_lengths().to_numpy(zero_copy_only=False)
+    x = np.zeros((len(column), width))
+    x[np.arange(width) < length[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
@@ -115,8 +118,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     Vectors that are null, empty, zero or hold null or non-finite numbers, and those without
     label or id, link with nothing. Equal vectors are looked up once and counted as often as
-    they occur. Vectors of another length than most are not compared. Other columns are
-    ignored.
+    they occur. Only vectors of equal length are compared. Other columns are ignored.
     """
     spark = vectors.sparkSession
     values = F.col(vector_col).cast("array<double>")
@@ -124,17 +126,18 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     usable = (F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & F.forall(values, fine)
               & F.exists(values, lambda v: v != 0))
     rows = vectors.where(usable).select(F.col(id_col).cast("long").alias("id"),
-                                        F.col(label_col).alias("label"), values.alias("v"))
-    length = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
+                                        F.struct(F.col(label_col).alias("label"), F.size(
+                                            values).alias("length")).alias("label"),
+                                        values.alias("v"))
+    width = rows.agg(F.max("label.length")).first()[0]
     everything = vectors.select(F.col(id_col).alias("vec_id"))
-    if length is None:
+    if width is None:
         return everything.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col(
             "vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    rows = rows.where(F.size("v") == length["n"])
     distinct = materialize(rows.groupBy("label", "v").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("n")))
     chosen = distinct.select("v", "first").orderBy(F.xxhash64("first"), "first").limit(SAMPLE)
-    sample = rows_of(chosen.select("v").toArrow().column(0).combine_chunks())
+    sample = rows_of(chosen.select("v").toArrow().column(0).combine_chunks(), width)
     shared = spark.sparkContext.broadcast(fit_index(sample))
     kind = rows.schema["label"].dataType.simpleString()
 
@@ -143,7 +146,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         for batch in batches:
             if not len(batch):
                 continue
-            x = rows_of(batch.column("v"))
+            x = rows_of(batch.column("v"), width)
             own = nearest(x, index["lists"])
             rest = x - index["lists"][own]
             codes = np.stack([nearest(rest[:, p], b) for p, b in zip(
@@ -161,7 +164,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         index = shared.value
         code = group.column("code").combine_chunks()
         is_member = code.is_valid().to_numpy(zero_copy_only=False)
-        x = rows_of(group.column("v").combine_chunks())
+        x = rows_of(group.column("v").combine_chunks(), width)
         ids, n = group.column("first").to_numpy(), group.column("n").to_numpy()
         stored = np.frombuffer(b"".join(code.drop_null().to_pylist()), np.uint8)
         members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
