@@ -50,6 +50,14 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in unlabelled.collect()} == {"und"}
 
 
+def test_rare_languages_are_learnt(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(300)]
+    rows += [(1000 + i, "ten kot i ten pies", "pl") for i in range(3)] + [(2000, "kot i pies", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, sample=40).collect()}
+    assert found[2000] == found[1000] == "pl" and found[0] == "en"
+
+
 def test_toxicity_knows_misspelt_words(spark):
     clean = ["a quiet walk by the lake", "we had soup for lunch", "the train was late again"]
     rows = [(i, f"{clean[i % 3]} {'you grumblefoot' if i % 2 else ''} {clean[(i + 1) % 3]}", i % 2)
