@@ -97,22 +97,21 @@ def band_with_median(params: ModelParams, sleep_hours: Column,
         .otherwise(sleep_band(filled))
 
 
-def logit(params: ModelParams, hours: Column, band: Column, gender: Column,
-          commute_w: Column, flag: Column) -> Column:
-    z = (F.lit(params.intercept)
-         + F.lit(params.hours_weight()) * (hours.cast("double") - F.lit(params.hours_mean))
-         / F.lit(params.scale)
-         + _lookup(params.level_weights(SLEEP), band)
-         + _lookup(params.level_weights(GENDER), gender)
-         + commute_w
-         + _lookup(params.level_weights(SUPPORT), flag.cast("string")))
-    return z
+def terms(params: ModelParams, hours: Column, band: Column, gender: Column,
+          commute_w: Column, flag: Column) -> dict[str, Column]:
+    """What each model feature adds to the log-odds."""
+    return {HOURS: F.lit(params.hours_weight()) * (hours.cast("double") - F.lit(params.hours_mean))
+                   / F.lit(params.scale),
+            SLEEP: _lookup(params.level_weights(SLEEP), band),
+            GENDER: _lookup(params.level_weights(GENDER), gender),
+            COMMUTE: commute_w,
+            SUPPORT: _lookup(params.level_weights(SUPPORT), flag.cast("string"))}
 
 
 def probability(params: ModelParams, hours: Column, band: Column, gender: Column,
                 commute_w: Column, flag: Column) -> Column:
     """Class-1 probability, NULL when hours are missing or the flag is unrecognised."""
-    z = logit(params, hours, band, gender, commute_w, flag)
+    z = sum(terms(params, hours, band, gender, commute_w, flag).values(), F.lit(params.intercept))
     return F.when(hours.isNotNull() & flag.isNotNull(), F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
 
 

@@ -19,6 +19,9 @@ from burnwatch.specs import COMMUTE, GENDER, HOURS, LABEL, SLEEP, SUPPORT
 
 CATEGORICAL = [SLEEP, GENDER, COMMUTE, SUPPORT]
 MIN_TRAINING_ROWS = 10
+# The stored column that each model feature is made of.
+STORED = {HOURS: "horas_trabalhadas_semana", SLEEP: "horas_sono", GENDER: "genero",
+          COMMUTE: "tempo_deslocamento", SUPPORT: "possui_apoio_saude_mental"}
 
 
 def flag_and_band(employees: DataFrame, sleep_median: float | None) -> DataFrame:
@@ -52,6 +55,23 @@ def prepare(employees: DataFrame, sleep_median: float | None) -> DataFrame:
                     F.col("risco_burnout").cast("int").alias(LABEL)))
 
 
+def prepare_present(extract: DataFrame) -> tuple[DataFrame, float | None]:
+    """The label and those model features whose stored column ``extract`` has, and the median of
+    known sleep hours. Rows that lack one of them, or have a label other than 0 and 1, are left
+    out. An extract without labels, or without any feature, raises an error."""
+    present = [f for f, stored in STORED.items() if stored in extract.columns]
+    if "risco_burnout" not in extract.columns or not present:
+        raise GuardError("the extract has no label column 'risco_burnout' or no model feature")
+    median = exact_median(extract, STORED[SLEEP]) if SLEEP in present else None
+    filled = F.coalesce(nan_to_null(F.col(STORED[SLEEP])), F.lit(median).cast("double"))
+    made = {SLEEP: sleep_band(filled), SUPPORT: normalize_flag(F.col(STORED[SUPPORT]), missing_as=0),
+            COMMUTE: nan_to_null(F.col(STORED[COMMUTE]))}
+    rows = extract.where(F.col("risco_burnout").isin(0, 1)).select(
+        *[made.get(f, F.col(STORED[f])).alias(f) for f in present],
+        F.col("risco_burnout").cast("int").alias(LABEL))
+    return rows.dropna(subset=present), median
+
+
 def prepare_with_median(employees: DataFrame) -> tuple[DataFrame, float | None]:
     """:func:`prepare` with the exact median of known sleep hours over all employees."""
     med = exact_median(employees, "horas_sono")
@@ -80,8 +100,9 @@ def require_training_rows(prepared: DataFrame) -> int:
 
 @dataclass
 class FeatureSpace:
-    """Fitted preprocessing: hours scaling and the sorted category list of each block."""
-    hours_mean: float
+    """Fitted preprocessing: hours scaling and the sorted category list of each block. Without
+    hours among the features ``hours_mean`` is None and vectors start with the blocks."""
+    hours_mean: float | None
     hours_sd: float
     vocab: dict  # feature -> sorted list of categories
 
@@ -91,7 +112,7 @@ class FeatureSpace:
 
     def slots(self) -> list[tuple[str, object]]:
         """(feature, level) of every vector slot after the scaled hours."""
-        return [(f, v) for f in CATEGORICAL for v in self.vocab[f]]
+        return [(f, v) for f in CATEGORICAL for v in self.vocab.get(f, ())]
 
     def scaled_hours(self) -> Column:
         return (F.col(HOURS).cast("double") - F.lit(self.hours_mean)) / F.lit(self.scale)
@@ -104,7 +125,7 @@ class FeatureSpace:
 
     def vector(self) -> Column:
         """array<double>: scaled hours followed by the one-hot blocks."""
-        cells = [self.scaled_hours()] + [
+        cells = ([] if self.hours_mean is None else [self.scaled_hours()]) + [
             F.coalesce((F.col(f) == F.lit(v)).cast("double"), F.lit(0.0)) for f, v in self.slots()]
         return F.array(*cells)
 
@@ -114,13 +135,16 @@ def _sort_key(v):
 
 
 def fit_feature_space(prepared: DataFrame) -> FeatureSpace:
-    """Mean and population sd of hours plus the sorted categories of each block, from one
-    aggregate pass (the category sets are the vocabularies, small by nature)."""
-    r = prepared.agg(F.avg(F.col(HOURS).cast("double")).alias("m"),
-                     F.stddev_pop(F.col(HOURS).cast("double")).alias("s"),
-                     *[F.collect_set(f).alias(f) for f in CATEGORICAL]).first()
-    vocab = {f: sorted((v for v in r[f] if v is not None), key=_sort_key) for f in CATEGORICAL}
-    return FeatureSpace(float(r["m"] or 0.0), float(r["s"] or 0.0), vocab)
+    """Mean and population sd of hours plus the sorted categories of each block, for the features
+    that ``prepared`` has, from one aggregate pass (the category sets are the vocabularies, small
+    by nature)."""
+    with_hours = HOURS in prepared.columns
+    blocks = [f for f in CATEGORICAL if f in prepared.columns]
+    hours = F.col(HOURS).cast("double") if with_hours else F.lit(None).cast("double")
+    r = prepared.agg(F.avg(hours).alias("m"), F.stddev_pop(hours).alias("s"),
+                     *[F.collect_set(f).alias(f) for f in blocks]).first()
+    vocab = {f: sorted((v for v in r[f] if v is not None), key=_sort_key) for f in blocks}
+    return FeatureSpace(float(r["m"] or 0.0) if with_hours else None, float(r["s"] or 0.0), vocab)
 
 
 def standard_scaled(prepared: DataFrame) -> DataFrame:

@@ -19,12 +19,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, functions as F
 
+from burnwatch.session import materialize
+
 
 def fit_penalised_logistic(rows: DataFrame, features: str = "features", label: str = "label",
                            C: float = 1.0, tol: float = 1e-10, max_iter: int = 1000
                            ) -> tuple[list[float], float]:
     """Fit on ``rows`` (array<double> features, 0/1 label). Returns (weights, intercept)."""
-    compact = rows.groupBy(features, label).agg(F.count(F.lit(1)).alias("_n"))
+    compact = materialize(rows.groupBy(features, label).agg(F.count(F.lit(1)).alias("_n")))
     total, n_distinct = compact.agg(F.sum("_n"), F.count(F.lit(1))).first()
     if not total:
         raise ValueError("no rows to fit")

@@ -15,7 +15,7 @@ from burnwatch.functions.flags import normalize_flag, strip_blanks
 from burnwatch.functions.literals import with_json
 from burnwatch.functions.scoring import (ModelParams, all_models, as_float, band_with_median,
                                          commute_weight, latest_model, probability,
-                                         threshold_label)
+                                         terms, threshold_label)
 from burnwatch.operators import evaluation as ev
 from burnwatch.operators.ordering import with_position
 from burnwatch.plans import common
@@ -26,12 +26,17 @@ from burnwatch.specs import COMMUTE, GENDER, HOURS, SLEEP, SUPPORT
 
 # -- employees ------------------------------------------------------------------------------
 
-def employee_probability(params: ModelParams) -> Column:
-    """Class-1 probability of a stored employee row under ``params``."""
+def employee_inputs(params: ModelParams) -> list[Column]:
+    """Hours, sleep band, gender, commute weight and support flag of a stored employee row."""
     flag = normalize_flag(F.col("possui_apoio_saude_mental"), missing_as=0)
     band = band_with_median(params, F.col("horas_sono"))
     cw = commute_weight(params, nan_to_null(F.col("tempo_deslocamento")))
-    return probability(params, F.col("horas_trabalhadas_semana"), band, F.col("genero"), cw, flag)
+    return [F.col("horas_trabalhadas_semana"), band, F.col("genero"), cw, flag]
+
+
+def employee_probability(params: ModelParams) -> Column:
+    """Class-1 probability of a stored employee row under ``params``."""
+    return probability(params, *employee_inputs(params))
 
 
 def score_prepared(prepared: DataFrame, params: ModelParams) -> DataFrame:
@@ -50,6 +55,30 @@ def score_with_latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
         p.alias("probability"), threshold_label(p).alias("prediction"))
 
 
+def explain_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each model feature raises or lowers a stored employee's log-odds of burnout
+    against the average employee, under the newest model; one row per employee and feature.
+
+    ``position`` 1 is the employee's largest contribution. Employees that cannot be scored are
+    left out, also of the average.
+    """
+    params = latest_model(common.registry(spark, data_dir))
+    inputs = employee_inputs(params)
+    hours, flag = inputs[0], inputs[-1]
+    parts = terms(params, *inputs)
+    rows = common.employees(spark, data_dir).where(hours.isNotNull() & flag.isNotNull()).select(
+        "id_funcionario", *[part.alias(name) for name, part in parts.items()])
+    mean = rows.agg(*[F.avg(name).alias(name) for name in parts]).first()
+    # Adding 0 turns a rounded -0.0 into 0.0, so that equal contributions print alike.
+    change = {name: F.round(F.col(name) - F.lit(mean[name]).cast("double"), 9) + F.lit(0.0)
+              for name in parts}
+    ranked = F.array_sort(F.array(*[F.struct((-c).alias("below"), F.lit(name).alias("feature"),
+                                             c.alias("contribution")) for name, c in change.items()]))
+    return (rows.select("id_funcionario", F.posexplode(ranked).alias("place", "part"))
+            .select("id_funcionario", "part.feature", "part.contribution",
+                    (F.col("place") + 1).alias("position")))
+
+
 def _scored_by_every_model(spark, data_dir) -> DataFrame:
     """One row per employee and registered version. The registry is small and fixed, so
     each version becomes one expression and rows are expanded in place, without a join."""
@@ -398,6 +427,34 @@ SELECT id_funcionario, version, probability, CAST(probability >= 0.5 AS INTEGER)
 FROM ({_EMPLOYEE_SCORES_SQL}) WHERE model_name = 'burnout_model' AND version = {_LATEST}
 """
 
+# One row per scorable employee and model feature; r tells repeated employee rows apart.
+EXPLAIN_RISK_SCORES_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (version) * FROM model_registry
+           WHERE model_name = 'burnout_model' AND version = {_LATEST}),
+w AS (SELECT unnest(weights, recursive := true) FROM m),
+f AS (SELECT row_number() OVER () AS r, id_funcionario, genero, {_SUPPORT_FLAG_SQL} AS flag,
+             (horas_trabalhadas_semana - hours_mean) / CASE WHEN hours_sd = 0 THEN 1 ELSE hours_sd END AS h,
+             tempo_deslocamento AS c,
+             coalesce(CASE WHEN isnan(horas_sono) THEN NULL ELSE horas_sono END, sleep_median) AS s
+      FROM conformed_employees, m),
+v AS (SELECT r, id_funcionario, unnest([
+        {{'feature': 'WorkHoursPerWeek', 'level': NULL, 'number': NULL, 'factor': h}},
+        {{'feature': 'SleepHours', 'level': CASE WHEN s <= 6 THEN '<6' WHEN s <= 8 THEN '6-8' WHEN s > 8 THEN '>8' END,
+          'number': NULL, 'factor': 1}},
+        {{'feature': 'Gender', 'level': genero, 'number': NULL, 'factor': 1}},
+        {{'feature': 'CommuteTime', 'level': NULL, 'number': c, 'factor': 1}},
+        {{'feature': 'HasMentalHealthSupport', 'level': flag, 'number': NULL, 'factor': 1}}], recursive := true)
+      FROM f WHERE h IS NOT NULL AND flag IS NOT NULL),
+t AS (SELECT r, id_funcionario, v.feature, any_value(factor) * coalesce(sum(weight), 0) AS term
+      FROM v LEFT JOIN w ON w.feature = v.feature AND CASE v.feature
+        WHEN 'WorkHoursPerWeek' THEN w.level IS NULL WHEN 'CommuteTime' THEN TRY_CAST(w.level AS DOUBLE) = number
+        ELSE w.level = v.level END
+      GROUP BY ALL),
+d AS (SELECT r, id_funcionario, feature, round(term - avg(term) OVER (PARTITION BY feature), 9) AS contribution FROM t)
+SELECT id_funcionario, feature, contribution, CAST(row_number() OVER (
+  PARTITION BY r ORDER BY contribution DESC, feature) AS INTEGER) AS position FROM d
+"""
+
 MODEL_VERSION_AUC_SQL = f"""
 WITH s AS (SELECT * FROM ({_EMPLOYEE_SCORES_SQL})
            WHERE probability IS NOT NULL AND risco_burnout IS NOT NULL),

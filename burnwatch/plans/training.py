@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from burnwatch.functions import ntz_literal, utc_now
 from burnwatch.functions.scoring import ModelParams, threshold_label
 from burnwatch.operators import evaluation as ev
-from burnwatch.operators.features import (FeatureSpace, fit_feature_space, prepare_with_median,
-                                          require_training_rows, standard_scaled)
+from burnwatch.operators.features import (FeatureSpace, fit_feature_space, prepare_present,
+                                          prepare_with_median, require_training_rows,
+                                          standard_scaled)
 from burnwatch.operators.logistic import fit_penalised_logistic
 from burnwatch.operators.split import stratified_split as split_rows
 from burnwatch.plans import common
@@ -24,7 +25,8 @@ from burnwatch.plans.scoring import score_prepared
 from burnwatch.session import materialize
 from burnwatch.sinks.files import write_csv
 from burnwatch.sinks.tables import Warehouse
-from burnwatch.specs import COMMUTE, DEFAULT_MODEL, HOURS, LABEL, REGISTRY_DDL
+from burnwatch.sources.files import scan_csv_as
+from burnwatch.specs import COMMUTE, DEFAULT_MODEL, HOURS, LABEL, REGISTRY_DDL, SILVER_TYPES
 
 TEST_SIZE = 0.3
 RANDOM_STATE = 42
@@ -82,11 +84,18 @@ def fit_model(prepared: DataFrame, sleep_median: float | None, model_name: str =
     space = fit_feature_space(prepared)
     rows = prepared.select(space.vector().alias("features"), F.col(LABEL).alias("label"))
     w, b = fit_penalised_logistic(rows)
-    weights = [(HOURS, None, w[0])] + [
-        (f, _level_text(f, v), wi) for (f, v), wi in zip(space.slots(), w[1:])]
-    params = ModelParams(model_name, version, b, space.hours_mean, space.hours_sd, sleep_median,
-                         tuple(weights))
-    return params, space
+    slots = [(f, _level_text(f, v)) for f, v in space.slots()]
+    if space.hours_mean is not None:
+        slots.insert(0, (HOURS, None))
+    weights = tuple((f, level, wi) for (f, level), wi in zip(slots, w))
+    return ModelParams(model_name, version, b, space.hours_mean or 0.0, space.hours_sd,
+                       sleep_median, weights), space
+
+
+def coefficients(spark: SparkSession, params: ModelParams) -> DataFrame:
+    """``feature``, ``level`` and ``weight`` of the intercept and of every weight."""
+    return spark.createDataFrame([("intercept", None, params.intercept), *params.weights],
+                                 "feature string, level string, weight double")
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +103,17 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared, med = _prepared(spark, data_dir)
     require_training_rows(prepared)
     params, _ = fit_model(prepared, med)
-    rows = [("intercept", None, params.intercept)] + list(params.weights)
-    return spark.createDataFrame(rows, "feature string, level string, weight double")
+    return coefficients(spark, params)
+
+
+def train_from_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Coefficients of a model learnt from a CSV extract of stored employees, by the model
+    features whose columns the extract has. Fails without labels or under 10 complete rows."""
+    prepared, median = prepare_present(scan_csv_as(spark, path, SILVER_TYPES))
+    prepared = materialize(prepared)
+    require_training_rows(prepared)
+    params, _ = fit_model(prepared, median)
+    return coefficients(spark, params)
 
 
 # -- model registry -------------------------------------------------------------------------

@@ -36,7 +36,7 @@ def map_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
                       for f in df.schema.fields])
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """One CSV export (file or folder) with its header; types inferred unless ``schema``
     is given. Multi-line quoted fields are allowed."""
     r = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
@@ -44,6 +44,15 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return map_text(r.csv(path), r"^\\(\\+N)\z", "$1")
 
 
+def scan_csv_as(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    """One CSV export with the columns that its header names: those in ``types`` in the type
+    given there, others as text. A value that does not fit its type is NULL."""
+    names = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path).columns
+    quoted = ["`" + n.replace("`", "``") + "`" for n in names]
+    return scan_csv(spark, path, ", ".join(
+        f"{q} {types.get(n, 'string')}" for n, q in zip(names, quoted)))
+
+
 FILE, LINE = "_file", "_line"
 HEADERS_AT_ONCE = 32
 

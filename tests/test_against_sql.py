@@ -76,6 +76,10 @@ PAIRS = {
     "employee_answer_history": (history.employee_answer_history, history.EMPLOYEE_ANSWER_HISTORY_SQL),
     "employee_answer_history_in_ranges": (partial(history.employee_answer_history, rows_per_range=97),
                                           history.EMPLOYEE_ANSWER_HISTORY_SQL),
+    "warning_lead_time": (history.warning_lead_time, history.WARNING_LEAD_TIME_SQL),
+    "warning_lead_time_in_ranges": (partial(history.warning_lead_time, rows_per_range=97),
+                                    history.WARNING_LEAD_TIME_SQL),
+    "explain_risk_scores": (scoring.explain_risk_scores, scoring.EXPLAIN_RISK_SCORES_SQL),
     "unknown_feature_values": (scoring.unknown_feature_values, scoring.UNKNOWN_FEATURE_VALUES_SQL),
 }
 

@@ -2,16 +2,21 @@
 laws, and scoring with fixed registry parameters against a plain-Python computation."""
 
 import math
+import statistics
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from burnwatch.functions.scoring import ModelParams
+from burnwatch.operators.columns import GuardError
 from burnwatch.operators.features import fit_feature_space, prepare_with_median
 from burnwatch.operators.logistic import fit_penalised_logistic
 from burnwatch.operators.split import class_quotas, stratified_split
 from burnwatch.plans import common
 from burnwatch.plans.scoring import score_prepared
+from burnwatch.plans.training import train_from_extract
+from burnwatch.sinks.files import write_csv
 
 
 def newton(X, y, iters=100):
@@ -44,6 +49,45 @@ def test_fit_matches_newton_on_stored_employees(spark, sf001):
     assert np.abs(np.array(w) - w2).max() < 1e-5
 
 
+def known(x):
+    return x is not None and x == x
+
+
+@pytest.mark.parametrize("absent", [["tempo_deslocamento"], ["horas_trabalhadas_semana", "genero"]])
+def test_training_from_an_extract_uses_the_columns_it_has(spark, odd, tmp_path, absent):
+    stored = common.employees(spark, odd).drop(*absent)
+    write_csv(stored, str(tmp_path / "extract"))
+    rows = [r.asDict() for r in stored.collect()]
+    median = statistics.median(r["horas_sono"] for r in rows if known(r["horas_sono"]))
+    flags = {None: "0", "sim": "1", "yes": "1", "1": "1", "não": "0", "nao": "0", "no": "0", "0": "0"}
+    kept = []
+    for r in rows:
+        sleep, support = r["horas_sono"] if known(r["horas_sono"]) else median, r["possui_apoio_saude_mental"]
+        x = {"SleepHours": "<6" if sleep <= 6 else "6-8" if sleep <= 8 else ">8",
+             "HasMentalHealthSupport": flags.get(support and support.strip().lower())}
+        x |= {model: r[name] for model, name in (("WorkHoursPerWeek", "horas_trabalhadas_semana"),
+              ("Gender", "genero"), ("CommuteTime", "tempo_deslocamento")) if name in r}
+        if r["risco_burnout"] in (0, 1) and all(map(known, x.values())):
+            kept.append((x, r["risco_burnout"]))
+    slots = sorted({(f, str(v)) for x, _ in kept for f, v in x.items() if f != "WorkHoursPerWeek"})
+    X = np.array([[str(x[f]) == v for f, v in slots] for x, _ in kept], dtype=float)
+    if "WorkHoursPerWeek" in kept[0][0]:
+        hours = np.array([x["WorkHoursPerWeek"] for x, _ in kept], dtype=float)
+        slots, X = slots + [("WorkHoursPerWeek", None)], np.column_stack([X, (hours - hours.mean()) / hours.std()])
+    w, b = newton(X, np.array([y for _, y in kept], dtype=float))
+    found = {(r.feature, r.level): r.weight for r in train_from_extract(spark, str(tmp_path / "extract")).collect()}
+    assert found == pytest.approx({("intercept", None): b, **dict(zip(slots, w))}, abs=1e-5)
+
+
+def test_training_needs_labels_and_ten_rows(spark, odd, tmp_path):
+    stored = common.employees(spark, odd)
+    write_csv(stored.drop("risco_burnout"), str(tmp_path / "unlabelled"))
+    write_csv(stored.limit(9), str(tmp_path / "short"))
+    for name in ("unlabelled", "short"):
+        with pytest.raises(GuardError):
+            train_from_extract(spark, str(tmp_path / name))
+
+
 def test_fit_small_odd_input(spark):
     # Made-up rows: one feature column constant, repeated identical rows, odd counts.
     data = [([1.0, 0.0], 1), ([1.0, 0.0], 1), ([1.0, 0.0], 0), ([0.5, 1.0], 0), ([0.5, 1.0], 0),
