@@ -14,6 +14,7 @@ from burnwatch.functions.flags import normalize_flag, strip_blanks
 from burnwatch.operators.columns import whole_number
 
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+SUBMITTED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
 LAST_ITEM = "end of payload"
 
 
@@ -60,6 +61,17 @@ def as_text(x: Column) -> Column:
     return F.variant_get(x, "$", "string")
 
 
+def exact_text(x: Column) -> Column:
+    """The text of a JSON string as it is; NULL for any other value."""
+    return F.when(F.schema_of_variant(x) == "STRING", as_text(x))
+
+
+def submitted_at(v: Column) -> Column:
+    """When the answer in a parsed payload was submitted (UTC); NULL unless it names a real time."""
+    text = exact_text(F.variant_get(v, "$.submitted_at", "variant"))
+    return F.when(text.rlike(SUBMITTED), F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
+
+
 def as_number(x: Column) -> Column:
     """A JSON number, or text holding a number after trimming; NULL otherwise. The cast alone
     would also take text such as ``NaN`` or ``40d``."""

@@ -23,10 +23,12 @@ from burnwatch.session import materialize
 
 
 def fit_penalised_logistic(rows: DataFrame, features: str = "features", label: str = "label",
-                           C: float = 1.0, tol: float = 1e-10, max_iter: int = 1000
-                           ) -> tuple[list[float], float]:
-    """Fit on ``rows`` (array<double> features, 0/1 label). Returns (weights, intercept)."""
-    compact = materialize(rows.groupBy(features, label).agg(F.count(F.lit(1)).alias("_n")))
+                           C: float = 1.0, tol: float = 1e-10, max_iter: int = 1000,
+                           weight: str | None = None) -> tuple[list[float], float]:
+    """Fit on ``rows`` (array<double> features, 0/1 label). Returns (weights, intercept). With
+    ``weight``, each row stands for that whole number of equal ones."""
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    compact = materialize(rows.groupBy(features, label).agg(n.alias("_n")))
     total, n_distinct = compact.agg(F.sum("_n"), F.count(F.lit(1))).first()
     if not total:
         raise ValueError("no rows to fit")

@@ -79,11 +79,14 @@ def _level_text(feature: str, value) -> str:
 
 def fit_model(prepared: DataFrame, sleep_median: float | None, model_name: str = DEFAULT_MODEL,
               version: int = 0, test_size: float = TEST_SIZE,
-              random_state: int = RANDOM_STATE) -> tuple[ModelParams, FeatureSpace]:
-    """Fit scaling, vocabularies and the penalised logistic regression on ``prepared``."""
-    space = fit_feature_space(prepared)
-    rows = prepared.select(space.vector().alias("features"), F.col(LABEL).alias("label"))
-    w, b = fit_penalised_logistic(rows)
+              random_state: int = RANDOM_STATE, space: FeatureSpace | None = None,
+              weight: str | None = None) -> tuple[ModelParams, FeatureSpace]:
+    """Fit scaling, vocabularies and the penalised logistic regression on ``prepared``. A given
+    ``space`` is used as it is; with ``weight``, each row stands for that many equal ones."""
+    space = space or fit_feature_space(prepared)
+    rows = prepared.select(space.vector().alias("features"), F.col(LABEL).alias("label"),
+                           *([weight] if weight else []))
+    w, b = fit_penalised_logistic(rows, weight=weight)
     slots = [(f, _level_text(f, v)) for f, v in space.slots()]
     if space.hours_mean is not None:
         slots.insert(0, (HOURS, None))

@@ -16,7 +16,6 @@ from burnwatch.functions import payload as pl
 from burnwatch.functions.bands import nan_to_null
 from burnwatch.streaming.jobs import run_available
 
-SENT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
 COUNTED = ["day", "departamento", "stress", "satisfaction"]
 CHANGES_DDL = "day string, departamento string, stress double, satisfaction double, change int"
 STATE_DDL = ("redelivery_count int, valid boolean, day string, departamento string, stress double, "
@@ -33,13 +32,11 @@ def answers_of(messages: DataFrame) -> DataFrame:
         x = F.variant_get(v, f"$.{name}", "variant")
         return F.when(F.schema_of_variant(x).rlike(kinds), F.try_variant_get(x, "$", as_type))
 
-    sent = typed("submitted_at", "^STRING$", "string")
-    sent = F.when(sent.rlike(SENT), F.rtrim(sent, F.lit("Z")).try_cast("timestamp_ntz"))
     number = "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
     return (messages.withColumn("_v", pl.payload_json(F.col("payload")))
             .select("message_id", "redelivery_count",
                     pl.is_object(v, F.col("payload").cast("string")).alias("valid"),
-                    F.to_date(F.coalesce(sent, "publish_time")).cast("string").alias("day"),
+                    F.to_date(F.coalesce(pl.submitted_at(v), "publish_time")).cast("string").alias("day"),
                     typed("departamento", "^STRING$", "string").alias("departamento"),
                     typed("nivel_estresse", number, "double").alias("stress"),
                     typed("satisfacao_trabalho", number, "double").alias("satisfaction")))
