@@ -1,9 +1,12 @@
-"""Exact deduplication by merging runs of text digests as a tree.
+"""Exact deduplication by merging sorted runs of text digests as a tree.
 
-Rows start in many runs. In each round, groups of neighbouring runs are merged into one, and
-for every digest only the best row and the number of rows move on, until a single run is left.
-A text shared by a third of all rows is thus reduced where its rows are, and no task ever
-gathers them.
+Each run starts with the digests of some partitions, sorted and with one row per digest. In each
+round a run exchanges digests with a few partners, those whose numbers differ from its own in the
+round's bits only, and merges what it gets with what it keeps. For every digest only the best row
+and the number of rows move on. Once all bits are settled, each run holds one range of digests.
+
+A text shared by a third of all rows is thus reduced where its rows are: no run ever gets more
+than one row of it from each partner.
 """
 
 from __future__ import annotations
@@ -13,8 +16,10 @@ from pyspark.sql import DataFrame, functions as F
 from burnwatch.llm.words import whole_rows
 from burnwatch.session import materialize
 
-# Runs that rows start in, and how many of them a round merges into one.
-RUNS, RUNS_MERGED = 64, 8
+# Rows that a run should hold, and how many bits of its number a round settles: with 4 bits, 16
+# runs exchange their digests.
+ROWS_PER_RUN, ROUND_BITS = 1_000_000, 4
+LEAST_BITS, MOST_BITS = 3, 20
 
 
 def without_space(text_col: str):
@@ -33,21 +38,26 @@ def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                     F.unhex(F.sha2("plain", 256)).alias("digest")))
 
 
-def merge_runs(rows: DataFrame, runs: int = RUNS, merged: int = RUNS_MERGED) -> DataFrame:
+def merge_runs(rows: DataFrame, rows_per_run: int = ROWS_PER_RUN, round_bits: int = ROUND_BITS) -> DataFrame:
     """One row per text: ``digest``, ``plain_length``, the ``doc_id`` that stays as
     ``keep_id`` and ``group_size``. The longest original text stays, then the smallest id;
     a null id comes last. Digests only merge while the lengths of their texts agree too."""
+    bits = min(max((rows.count() // rows_per_run).bit_length(), LEAST_BITS), MOST_BITS)
     best = F.struct((-F.col("length")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"),
                     F.col("doc_id"))
-    table = rows.select(F.pmod(F.spark_partition_id(), F.lit(runs)).alias("run"), "digest",
-                        "plain_length", best.alias("best"), F.lit(1).cast("long").alias("n"))
-    while True:
-        table = table.groupBy("run", "digest", "plain_length").agg(
-            F.min("best").alias("best"), F.sum("n").alias("n"))
-        if runs == 1:
-            break
-        runs = -(-runs // merged)
-        table = table.withColumn("run", (F.col("run") / merged).cast("int"))
+    leading = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long")
+
+    def merged(table: DataFrame) -> DataFrame:
+        # Rows are already where their run is, so this sorts and merges without another shuffle.
+        return (table.repartitionById(2 ** bits, "run").groupBy("run", "digest", "plain_length")
+                .agg(F.min("best").alias("best"), F.sum("n").alias("n")))
+
+    table = merged(rows.select(F.pmod(F.spark_partition_id(), F.lit(2 ** bits)).alias("run"), "digest",
+                               "plain_length", best.alias("best"), F.lit(1).cast("long").alias("n")))
+    for settled in range(0, bits, round_bits):
+        mask = 2 ** min(settled + round_bits, bits) - 2 ** settled
+        partner = F.shiftright(leading, 32 - bits).cast("int").bitwiseAND(F.lit(mask))
+        table = merged(table.withColumn("run", F.col("run").bitwiseAND(F.lit(~mask)).bitwiseOR(partner)))
     return table.select("digest", "plain_length", F.col("best.doc_id").alias("keep_id"),
                         F.col("n").alias("group_size"))
 
