@@ -4,6 +4,8 @@ Windows of six words, two words apart, hold two five-word shingles each. A band
 hash of the two; a window that shares one shingle with a template agrees in a band with
 probability one half at least, so ten bands retrieve it with more than 0.999. Retrieved places
 count when the text around them holds at least 0.8 of the template's shingles.
+
+SPDX tags, which name licenses by identifier in too few words for a shingle, are read as they are.
 """
 
 from __future__ import annotations
@@ -11,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 SHINGLE, BANDS, CONTAINED = 5, 10, 0.8
+# The identifiers after an SPDX tag, and what joins several of them.
+SPDX_NAME, SPDX_JOIN = "[A-Za-z0-9.-]*[A-Za-z0-9+]", "[ ()]+(?:OR|AND|WITH)[ ()]+"
+SPDX_TAG = f"SPDX-License-Identifier:[ (]*({SPDX_NAME}(?:{SPDX_JOIN}{SPDX_NAME})*)"
 WORD_BREAK = "[^\\p{L}\\p{N}]+"
 CREATIVE_COMMONS = {
     "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
@@ -77,6 +82,14 @@ def shingles(text):
         *(F.get(text, i + k) for k in range(SHINGLE))))
 
 
+def tagged_licenses(text):
+    """Identifiers that SPDX tags in a text name, those of exceptions included. Whether later
+    versions may be used, as ``-only``, ``-or-later`` and ``+`` say, is left out."""
+    names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(SPDX_TAG), 1),
+                                  lambda tag: F.split(tag, SPDX_JOIN)))
+    return F.transform(names, lambda name: F.regexp_replace(name, "(-only|-or-later|[+])$", ""))
+
+
 def template_table(spark, notices=NOTICES) -> DataFrame:
     """``license``, its notice's distinct ``shingles`` and its number of words, ``length``."""
     table = spark.createDataFrame(list(notices), "license string, text string")
@@ -89,8 +102,8 @@ def template_table(spark, notices=NOTICES) -> DataFrame:
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   notices=NOTICES) -> DataFrame:
     """One row per document: ``doc_id``, ``licenses`` (sorted identifiers found) and
-    ``n_places`` (windows in which a notice was confirmed; of several notices that fit one, the fullest
-    counts).
+    ``n_places`` (windows in which a notice was confirmed, of several notices that fit one the fullest
+    counting, and identifiers in SPDX tags).
 
     A null or empty text holds none. Rows that repeat an id are one document. Templates, given
     by the caller as (identifier, notice) pairs of at least five words, are few and small.
@@ -117,11 +130,13 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     near = F.slice("all", F.greatest(F.lit(1), F.col("at") - reach), 2 * reach + 2)
     places = windows.where(retrieved).select("doc_id", "at", F.array(one, other).alias("window"),
                                              near.alias("near"))
+    tagged = docs.select(F.col(id_col).alias("doc_id"), F.explode(
+        tagged_licenses(F.col(text_col).cast("string"))).alias("license"))
     share = F.size(F.array_intersect("shingles", "near")) / F.size("shingles")
     found = (places.join(F.broadcast(templates), F.arrays_overlap("window", "shingles"))
              .withColumn("share", share).where(F.col("share") >= CONTAINED)
              .groupBy("doc_id", "at").agg(F.max_by("license", F.struct("share", "length")).alias("license"))
-             .groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("licenses"),
+             .select("doc_id", "license").unionByName(tagged).groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("licenses"),
                                     F.count(F.lit(1)).alias("n_places"))
              .withColumnRenamed("doc_id", "found_in"))
     return (docs.select(F.col(id_col).alias("doc_id")).distinct()
