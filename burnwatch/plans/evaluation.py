@@ -10,6 +10,7 @@ from burnwatch.operators import evaluation as ev
 from burnwatch.operators.quantiles import (DECILE_PROBS, approx_quantiles, quantile_bin,
                                            risk_decile)
 from burnwatch.plans import common
+from burnwatch.session import materialize
 
 
 def _counts(spark, data_dir) -> DataFrame:
@@ -42,21 +43,26 @@ def _edges(counts: DataFrame):
     return ev.decile_edges(counts)
 
 
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluation rows, stored so that the labels are joined once for all that reads them."""
+    return materialize(ev.evaluation_rows(common.predictions(spark, data_dir), common.employees(spark, data_dir))
+                       .select("id_pred", "label", "score"))
+
+
+def _binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _rows(spark, data_dir)
+    edges = _edges(materialize(ev.counts_from(rows)))
+    return rows.withColumn("bin", quantile_bin(F.col("score"), edges or []))
+
+
 def quantile_bin_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each evaluation row's right-closed quantile bin (0 = lowest scores)."""
-    counts = _counts(spark, data_dir)
-    edges = _edges(counts)
-    rows = ev.evaluation_rows(common.predictions(spark, data_dir), common.employees(spark, data_dir))
-    return rows.select("id_pred", "score", quantile_bin(F.col("score"), edges or []).alias("bin"))
+    return _binned(spark, data_dir).select("id_pred", "score", "bin")
 
 
 def risk_decile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each evaluation row's risk decile (1 = highest scores)."""
-    counts = _counts(spark, data_dir)
-    edges = _edges(counts)
-    rows = ev.evaluation_rows(common.predictions(spark, data_dir), common.employees(spark, data_dir))
-    return rows.select("id_pred", "label", "score",
-                       risk_decile(quantile_bin(F.col("score"), edges or [])).alias("decile"))
+    return _binned(spark, data_dir).select("id_pred", "label", "score", risk_decile(F.col("bin")).alias("decile"))
 
 
 def decile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +84,12 @@ def decile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decile table from approximate quantile edges (rank error about 1e-5 of N)."""
-    counts = _counts(spark, data_dir)
-    rows = ev.evaluation_rows(common.predictions(spark, data_dir), common.employees(spark, data_dir))
+    """Decile table from approximate quantile edges (rank error about 1e-5 of N). Rows are counted
+    by decile at once, without the exact table of all scores."""
+    rows = _rows(spark, data_dir)
     edges = approx_quantiles(rows, "score", DECILE_PROBS, accuracy=100_000)
-    return ev.decile_table(counts, edges)
+    case = (F.col("label") == 1).cast("long")
+    return ev.decile_table(rows.select("score", F.lit(1).alias("n"), case.alias("pos")), edges)
 
 
 def threshold_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
