@@ -17,7 +17,10 @@ from burnwatch.session import materialize
 COSINE = 0.93
 # The index is fitted on this many vectors at most, chosen by a hash of their ids.
 SAMPLE = 20_000
-LISTS, SUBSPACES, CODES = 64, 8, 64
+SUBSPACES, CODES = 8, 64
+# Lists grow with the vectors, so that each holds about ROWS_PER_LIST, as far as the sample can
+# tell them apart.
+LEAST_LISTS, MOST_LISTS, ROWS_PER_LIST = 64, 2_048, 2_000
 # How far across the border of its own list a vector is looked for, as a share of the largest
 # distance of a link. Links point in all directions, so few cross a border farther than this.
 REACH = 0.4
@@ -46,9 +49,9 @@ def kmeans(x: np.ndarray, k: int, seed: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def fit_index(sample: np.ndarray) -> dict:
-    """``lists``, centres of unit vectors, and ``books``, the codes' centres by subspace."""
-    lists = kmeans(sample, LISTS, 1)
+def fit_index(sample: np.ndarray, n_lists: int) -> dict:
+    """``lists``, at most ``n_lists`` centres of unit vectors, and ``books``, the codes' centres by subspace."""
+    lists = kmeans(sample, n_lists, 1)
     rest = sample - lists[nearest(sample, lists)]
     parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
     return {"lists": lists, "parts": parts,
@@ -67,10 +70,16 @@ def rows_of(column, width: int) -> np.ndarray:
 def probes(x: np.ndarray, lists: np.ndarray, distance: float) -> tuple[np.ndarray, np.ndarray]:
     """(row, list) of a row's own list and every other one whose border, the plane between the
     two lists' centres, is within ``distance`` of the row."""
-    squares = ((x ** 2).sum(1)[:, None] - 2 * x @ lists.T + (lists ** 2).sum(1))
-    own = squares.argmin(1)
-    apart = np.sqrt(np.maximum(((lists[:, None] - lists[None]) ** 2).sum(2), 1e-18))
-    return np.nonzero((squares - squares.min(1)[:, None]) <= 2 * distance * apart[own] + 1e-9)
+    size = (lists ** 2).sum(1)
+    apart = np.sqrt(np.maximum(size[:, None] - 2 * lists @ lists.T + size, 1e-18))
+    step = max(1, CELLS // len(lists))
+    found = []
+    for start in range(0, len(x), step):
+        squares = size - 2 * x[start:start + step] @ lists.T
+        margin = 2 * distance * apart[squares.argmin(1)] + 1e-9
+        row, at = np.nonzero(squares - squares.min(1)[:, None] <= margin)
+        found.append((row + start, at))
+    return np.concatenate([row for row, _ in found]), np.concatenate([at for _, at in found])
 
 
 def linked_pairs(queries: np.ndarray, members: np.ndarray, codes: np.ndarray,
@@ -112,7 +121,7 @@ def roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                 label_col: str = "label", cosine: float = COSINE) -> DataFrame:
+                 label_col: str = "label", cosine: float = COSINE, rows_per_list: int = ROWS_PER_LIST) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links`` (other vectors of the same label with at
     least ``cosine``), ``component_id`` (smallest id that links reach) and ``kept``.
 
@@ -138,7 +147,8 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         F.min("id").alias("first"), F.count(F.lit(1)).alias("n")))
     chosen = distinct.select("v", "first").orderBy(F.xxhash64("first"), "first").limit(SAMPLE)
     sample = rows_of(chosen.select("v").toArrow().column(0).combine_chunks(), width)
-    shared = spark.sparkContext.broadcast(fit_index(sample))
+    n_lists = min(max(distinct.count() // rows_per_list, LEAST_LISTS), MOST_LISTS)
+    shared = spark.sparkContext.broadcast(fit_index(sample, n_lists))
     kind = rows.schema["label"].dataType.simpleString()
 
     def deal(batches):
