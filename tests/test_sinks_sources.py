@@ -121,3 +121,19 @@ def test_scale_conf_sizes_partitions():
     assert int(big["spark.sql.files.maxPartitionBytes"]) == 256 << 20
     mid = scale_conf(1 << 40)
     assert mid["spark.sql.shuffle.partitions"] == str((1 << 40) // (256 << 20))
+
+
+def test_bytes_bound_a_trigger_whatever_the_number_of_files(spark, tmp_path):
+    from burnwatch.specs import TOPIC_DDL
+    from burnwatch.streaming.jobs import drain_stream
+    from burnwatch.streaming.source import read_topic
+    topic = str(tmp_path / "topic")
+    (spark.range(0, 12, 1, 12).selectExpr("id message_id", "'t' topic", "'k' message_key",
+                                          "timestamp_ntz'2026-01-01' publish_time", "0 redelivery_count",
+                                          "cast('{}' as binary) payload")
+     .write.parquet(topic))
+    assert spark.read.schema(TOPIC_DDL).parquet(topic).count() == 12
+    for size, batches in ((1 << 20, 1), (1, 12)):
+        out = str(tmp_path / f"out{size}")
+        drain_stream(read_topic(spark, topic, bytes_per_trigger=size), out, str(tmp_path / f"cp{size}"))
+        assert [r["rows"] for r in spark.read.parquet(out).collect()] == [12 // batches] * batches
