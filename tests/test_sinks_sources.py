@@ -137,3 +137,20 @@ def test_bytes_bound_a_trigger_whatever_the_number_of_files(spark, tmp_path):
         out = str(tmp_path / f"out{size}")
         drain_stream(read_topic(spark, topic, bytes_per_trigger=size), out, str(tmp_path / f"cp{size}"))
         assert [r["rows"] for r in spark.read.parquet(out).collect()] == [12 // batches] * batches
+
+
+def test_streams_side_by_side_take_every_file_once(spark, tmp_path):
+    from burnwatch.specs import TOPIC_DDL
+    from burnwatch.streaming.jobs import consume_stream, read_consumed, side_by_side
+    from burnwatch.streaming.source import read_topic
+    topic, out, cp = (str(tmp_path / name) for name in ("topic", "out", "cp"))
+    rows = spark.range(0, 7, 1, 1).selectExpr(
+        "id message_id", "'t' topic", "'k' message_key", "timestamp_ntz'2026-01-01' publish_time",
+        "0 redelivery_count", "cast('{\"a\":1}' as binary) payload")
+    rows.write.option("maxRecordsPerFile", 1).parquet(topic)
+    assert spark.read.schema(TOPIC_DDL).parquet(topic).count() == 7
+    for _ in range(2):  # the second run finds nothing new
+        parts = side_by_side(consume_stream, [read_topic(spark, topic, names=f"*-c*{digits}.*")
+                                              for digits in ("[0-4]", "[5-9]")], out, cp)
+        lines = [sorted(r["message_id"] for r in read_consumed(spark, p).collect()) for p in parts]
+        assert [len(x) for x in lines] == [5, 2] and sorted(sum(lines, [])) == list(range(7))
