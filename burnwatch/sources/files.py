@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -55,6 +57,24 @@ def scan_csv_as(spark: SparkSession, path: str, types: dict[str, str]) -> DataFr
 
 FILE, LINE = "_file", "_line"
 HEADERS_AT_ONCE = 32
+# A line that is a whole CSV record: every quote that opens a field also closes it.
+_FIELD = r'(?:[^",]*+|"(?:[^"]++|"")*+")'
+WHOLE_RECORD = rf"^(?=.*\S){_FIELD}(?:,{_FIELD})*+$"
+
+
+def first_lines(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """The first line of each file, by its path without scheme and host, where that line is a
+    whole CSV record. One job reads all files."""
+    lines = spark.read.text(paths).select(
+        "value", F.monotonically_increasing_id().alias("place"), F.col("_metadata.file_path").alias(FILE),
+        F.col("_metadata.file_block_start").alias("start"))
+    first = (lines.where("start = 0").groupBy(FILE).agg(F.min_by("value", "place").alias("line"))
+             .where(F.col("line").rlike(WHOLE_RECORD)))
+    return {_below_host(unquote(r[FILE])): r["line"] for r in first.collect()}
+
+
+def _below_host(path: str) -> str:
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)
 
 
 def scan_csv_by_header(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
@@ -62,8 +82,9 @@ def scan_csv_by_header(spark: SparkSession, paths: list[str], columns: list[str]
     the path, and ``_line``, which rises from line to line of a file.
 
     Columns are matched by name: a file may hold them in any order, lack some (NULL) or have
-    others (ignored). Only first lines are read to find out; files with equal headers are then
-    read together. Repeated names in a header raise an error.
+    others (ignored). Files with equal first lines have equal headers, so one header of each kind
+    is parsed; files with equal headers are then read together. Repeated names in a header raise
+    an error.
     """
     options = {**CSV_OPTIONS, "multiLine": "true"}
 
@@ -71,12 +92,17 @@ def scan_csv_by_header(spark: SparkSession, paths: list[str], columns: list[str]
         row = spark.read.options(**{**options, "header": "false"}).csv(path).first()
         return tuple(row or ())
 
+    # A file whose first line tells too little is a kind of its own.
+    kinds, lines = defaultdict(list), first_lines(spark, paths) if paths else {}
+    for path in paths:
+        line = lines.get(_below_host(path))
+        kinds[("path", path) if line is None else ("line", line)].append(path)
     alike = defaultdict(list)
     with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
-        for path, names in zip(paths, pool.map(header, paths)):
+        for group, names in zip(kinds.values(), pool.map(header, [g[0] for g in kinds.values()])):
             if len(set(names)) < len(names):
-                raise ValueError(f"a column comes twice in {path}")
-            alike[names].append(path)
+                raise ValueError(f"a column comes twice in {group[0]}")
+            alike[names].extend(group)
     found = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns)
                                   + f", {FILE} string, {LINE} long")
     for names, group in alike.items():

@@ -60,6 +60,19 @@ def test_exports_with_different_columns_load_together(spark):
     assert wh.read(batch.BRONZE).count() == 10
 
 
+def test_headers_of_many_files_take_few_reads(spark, monkeypatch):
+    from pyspark.sql import DataFrameReader
+    texts = {f"{i}.csv": f"a,b\n{i},x\n" for i in range(20)} | {
+        "swapped.csv": "b,a\nx,20\n", "blank.csv": "\nb,a\nx,21\n", "long.csv": '"c\nd",a,b\n?,22,x\n',
+        "long2.csv": '"c\ne",b,a\n?,x,23\n', "empty.csv": ""}
+    root, _ = exports(spark, texts)
+    reads, csv = [], DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda self, path, *a, **k: reads.append(path) or csv(self, path, *a, **k))
+    found = scan_csv_by_header(spark, [f"{root}/{name}" for name in texts], ["a", "b"]).collect()
+    assert sorted((int(r.a), r.b) for r in found) == [(i, "x") for i in range(24)]
+    assert len(reads) < 15
+
+
 @pytest.mark.parametrize("lines, error", [
     ("4,30\n,31\n", NullKeyError), ("4,thirty\n", MisfitError), ("4,30.5\n", MisfitError),
     ("4,9223372036854775808\n", MisfitError), ("4d,30\n", MisfitError)])
