@@ -154,3 +154,20 @@ def test_streams_side_by_side_take_every_file_once(spark, tmp_path):
                                               for digits in ("[0-4]", "[5-9]")], out, cp)
         lines = [sorted(r["message_id"] for r in read_consumed(spark, p).collect()) for p in parts]
         assert [len(x) for x in lines] == [5, 2] and sorted(sum(lines, [])) == list(range(7))
+
+
+def test_streams_side_by_side_store_progress_the_quick_way(spark):
+    from burnwatch.streaming.jobs import CHECKPOINT_FILES, QUICK_FILES, side_by_side
+    seen = []
+
+    def job(stream, out, checkpoint):
+        seen.append(spark.conf.get(CHECKPOINT_FILES, None))
+    side_by_side(job, [spark.range(1)], "out", "cp")
+    assert spark.conf.get(CHECKPOINT_FILES, None) is None
+    spark.conf.set(CHECKPOINT_FILES, "chosen.by.the.Session")
+    try:
+        side_by_side(job, [spark.range(1)], "out", "cp")
+        assert spark.conf.get(CHECKPOINT_FILES) == "chosen.by.the.Session"
+    finally:
+        spark.conf.unset(CHECKPOINT_FILES)
+    assert seen == [QUICK_FILES, "chosen.by.the.Session"]
